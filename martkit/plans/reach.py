@@ -57,43 +57,55 @@ def eligible_zones(restaurant: DataFrame, geom: DataFrame, postal_code_dim: Data
 
 
 def recent_emails(diner_order_agg: DataFrame, as_of: dt.datetime | str,
-                  lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+                  lookback_days: int = DEFAULT_LOOKBACK_DAYS, with_last_order: bool = False) -> DataFrame:
     """Emails whose latest order time is at or after ``as_of - lookback_days``.
 
     "max(time) >= cutoff" holds exactly when some row is at or after the cutoff, so the filter goes
-    into the Parquet scan and only qualifying rows are de-duplicated (with a map-side partial
-    aggregate, which also absorbs an email that holds a large share of all rows).
+    into the Parquet scan and only qualifying rows are aggregated (with a map-side partial
+    aggregate, which also absorbs an email that holds a large share of all rows). With
+    ``with_last_order`` the email's latest order time comes along as ``last_order_date``.
     """
     cutoff = _as_of_literal(as_of) - F.make_dt_interval(F.lit(lookback_days))
-    return (diner_order_agg.where(F.col("last_order_date_ct") >= cutoff)
-            .select(F.col("diner_email").alias("email")).distinct())
+    recent = diner_order_agg.where(F.col("last_order_date_ct") >= cutoff)
+    if with_last_order:
+        return (recent.groupBy(F.col("diner_email").alias("email"))
+                .agg(F.max("last_order_date_ct").alias("last_order_date")))
+    return recent.select(F.col("diner_email").alias("email")).distinct()
 
 
 def active_diners(diner_order_agg: DataFrame, diner_last_address: DataFrame, login_user: DataFrame,
                   postal_code_dim: DataFrame, as_of: dt.datetime | str,
                   lookback_days: int = DEFAULT_LOOKBACK_DAYS,
-                  metros: Sequence[str] | None = None) -> DataFrame:
+                  metros: Sequence[str] | None = None, with_last_order: bool = False) -> DataFrame:
     """(diner_id, lat, lon, cbsa_name) of recently active diners, one row per joined combination.
 
     Emails match exactly. Coordinates must be non-NULL text and are then read as doubles, blanks
     allowed; other text becomes NULL. Repeated address rows and logins sharing an email repeat.
+    With ``with_last_order`` each row also carries its email's ``last_order_date``.
     """
-    logins = (login_user.select("login_user_id", "email")
-              .join(recent_emails(diner_order_agg, as_of, lookback_days), "email", "left_semi"))
+    emails = recent_emails(diner_order_agg, as_of, lookback_days, with_last_order)
+    logins = login_user.select("login_user_id", "email")
+    logins = logins.join(emails, "email", "inner" if with_last_order else "left_semi")
     postal = postal_code_dim.where(F.col("cbsa_name").isNotNull()).select("postal_code", "cbsa_name")
     if metros is not None:
         postal = postal.where(F.col("cbsa_name").isin(list(metros)))
     addresses = diner_last_address.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     joined = (addresses.join(logins, F.col("diner_id") == F.col("login_user_id"))
               .join(postal, F.col("zip") == F.col("postal_code")))
+    extra = ["last_order_date"] if with_last_order else []
     return joined.select("diner_id", decimal_or_null(F.col("lat")).alias("lat"),
-                         decimal_or_null(F.col("lon")).alias("lon"), "cbsa_name")
+                         decimal_or_null(F.col("lon")).alias("lon"), "cbsa_name", *extra)
+
+
+def matched_diners(zones: DataFrame, diners: DataFrame, cell_size: float | None = None) -> DataFrame:
+    """Every diner row joined to every zone row of its metro that contains it, all columns kept."""
+    return points_in_polygons(diners, zones, x="lon", y="lat", wkt="wkt", on=["cbsa_name"],
+                              cell_size=cell_size)
 
 
 def delivery_pairs(zones: DataFrame, diners: DataFrame, cell_size: float | None = None) -> DataFrame:
     """(diner_id, restaurant_id) for each diner row inside each zone row of the same metro."""
-    matched = points_in_polygons(diners, zones, x="lon", y="lat", wkt="wkt", on=["cbsa_name"],
-                                 cell_size=cell_size)
+    matched = matched_diners(zones, diners, cell_size)
     return matched.select(F.col("diner_id").cast("bigint"), F.col("restaurant_id").cast("bigint"))
 
 
