@@ -93,13 +93,17 @@ def zone_candidates(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF)
         "restaurant_id", "wkt", "cbsa_name", "n_candidates")
 
 
-def point_in_polygon_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every diner address row paired with every POLYGON zone row containing it, any metro."""
+def point_in_polygon_join(spark: SparkSession, folder: str, contains=None) -> DataFrame:
+    """Every diner address row paired with every POLYGON zone row containing it, any metro.
+
+    ``contains(wkt, x, y)`` optionally supplies the containment predicate (see
+    :func:`martkit.operators.spatial.points_in_polygons`).
+    """
     t = SourceTables(spark, folder)
     points = t.diner_last_address.select(
         "diner_id", decimal_or_null(F.col("lon")).alias("x"), decimal_or_null(F.col("lat")).alias("y"))
     zones = t.geom.where(F.col("g").startswith("POLYGON")).select("cust_id", "g")
-    return points_in_polygons(points, zones, x="x", y="y", wkt="g").select("diner_id", "cust_id")
+    return points_in_polygons(points, zones, x="x", y="y", wkt="g", contains=contains).select("diner_id", "cust_id")
 
 
 def reach_per_restaurant(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF) -> DataFrame:
