@@ -7,10 +7,11 @@ these statements on an independent engine and compares them with the Spark jobs.
 
 from __future__ import annotations
 
-import string
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+_EMBED = re.compile(r"\$\{([a-z_0-9]+)\}")
 
 
 def names() -> list[str]:
@@ -22,6 +23,4 @@ def load(name: str) -> str:
     """The statement ``name`` with every embedded statement expanded."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     body = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
-    needed = {m.group("braced") or m.group("named") for m in string.Template.pattern.finditer(body)
-              if m.group("braced") or m.group("named")}
-    return string.Template(body).substitute({n: load(n) for n in needed}).strip().rstrip(";")
+    return _EMBED.sub(lambda m: load(m.group(1)), body).strip().rstrip(";")

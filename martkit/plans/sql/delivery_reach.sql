@@ -1,13 +1,2 @@
--- Delivery reach as of 2026-01-01 00:00:00, all metros, by brute force: every active diner row is
--- tested against every edge of every eligible zone of its metro with the even-odd rule.
-WITH diners AS (
-  SELECT *, row_number() OVER () AS diner_row FROM (${active_diners})
-), edges AS (${zone_edges})
-SELECT d.diner_id, e.restaurant_id
-FROM diners d
-JOIN edges e ON d.cbsa_name = e.cbsa_name
-WHERE d.lat IS NOT NULL AND d.lon IS NOT NULL
-GROUP BY d.diner_row, d.diner_id, e.zone_row, e.restaurant_id
-HAVING sum(CASE WHEN (e.y1 > d.lat) <> (e.y2 > d.lat)
-                 AND d.lon < e.x1 + (d.lat - e.y1) * (e.x2 - e.x1) / (e.y2 - e.y1)
-                THEN 1 ELSE 0 END) % 2 = 1
+-- Delivery reach as of 2026-01-01 00:00:00, all metros: one (diner_id, restaurant_id) per match.
+SELECT diner_id, restaurant_id FROM (${delivery_matches})
