@@ -46,8 +46,8 @@ def _parse_ring(ring: Column) -> Column:
 
 
 def _closed(rings: Column) -> Column:
-    return F.forall(rings, lambda r: (F.element_at(r, 1)["x"] == F.element_at(r, -1)["x"])
-                    & (F.element_at(r, 1)["y"] == F.element_at(r, -1)["y"]))
+    return F.forall(rings, lambda r: (F.try_element_at(r, F.lit(1))["x"] == F.try_element_at(r, F.lit(-1))["x"])
+                    & (F.try_element_at(r, F.lit(1))["y"] == F.try_element_at(r, F.lit(-1))["y"]))
 
 
 def parse_rings(wkt: Column) -> Column:
@@ -64,9 +64,27 @@ def wkt_status(wkt: Column) -> Column:
     Blanks around the text and the case of the keyword are ignored.
     """
     text = strip_blanks(wkt)
-    skeleton = _skeleton(text)
     ring_texts = _ring_texts(text)
-    rings = F.transform(ring_texts, _parse_ring)
+    return status_of_parts(text, ring_texts, F.transform(ring_texts, _parse_ring))
+
+
+def with_parsed_wkt(df, wkt_col: str, status_col: str = "_wkt_status", rings_col: str = "_wkt_rings"):
+    """Add the WKT status and the parsed rings, each piece computed once per row.
+
+    Staging the text, ring texts and rings in separate projections keeps the optimizer from
+    repeating the regular expressions and array functions for every column that uses them.
+    """
+    staged = (df.withColumn("_wkt_text", strip_blanks(F.col(wkt_col)))
+              .withColumn("_wkt_ring_texts", _ring_texts(F.col("_wkt_text")))
+              .withColumn(rings_col, F.transform(F.col("_wkt_ring_texts"), _parse_ring)))
+    staged = staged.withColumn(status_col, status_of_parts(
+        F.col("_wkt_text"), F.col("_wkt_ring_texts"), F.col(rings_col)))
+    return staged.drop("_wkt_text", "_wkt_ring_texts")
+
+
+def status_of_parts(text: Column, ring_texts: Column, rings: Column) -> Column:
+    """:func:`wkt_status` from the stripped text, its ring texts and their parsed rings."""
+    skeleton = _skeleton(text)
     areal_ok = _vertices_valid(ring_texts)
     closed = _closed(rings)
     return (F.when(text.rlike(EMPTY_SHAPE), F.lit("empty"))

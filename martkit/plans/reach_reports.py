@@ -217,7 +217,7 @@ def zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rings, vertices, outer bounding box and planar area of each well-formed eligible zone."""
     zones = _zones(SourceTables(spark, folder)).select("restaurant_id", "wkt").distinct()
     rings = polygon_rings(F.col("wkt"))
-    outer = F.element_at(F.col("_rings"), 1)
+    outer = F.try_element_at(F.col("_rings"), F.lit(1))
     holes = F.slice(F.col("_rings"), 2, F.size(F.col("_rings")))
     with_rings = zones.withColumn("_rings", rings).where(F.col("_rings").isNotNull())
     return with_rings.select(
