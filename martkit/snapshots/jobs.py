@@ -102,29 +102,25 @@ def delivery_reach_publish(spark: SparkSession, folder: str, run_id: str = REPOR
 
 
 def replay_profile_exports(lines: DataFrame, name: str, root: str, history: str,
-                           keep: int = DEFAULT_KEEP, files: int = 10) -> list[str]:
-    """Publish each export date of the profile lines as its own run, oldest first.
+                           keep: int = DEFAULT_KEEP) -> list[str]:
+    """Publish each export date of the profile lines as its own run ``YYYYMMDD_0000``, oldest first.
 
-    The records are parsed once and written to a scratch table partitioned by export date under
-    the checkpoint folder; each run then reads only its date's folder, so the cost is one pass over
-    the export plus one write per run, not one scan of the export per date.
+    The end state equals publishing the dates one at a time with retention ``keep``; the runs are
+    written together by :func:`martkit.snapshots.publish.publish_runs`, which skips the dates that
+    retention would drop right away, and only the kept dates' lines are parsed. The list of dates
+    is an aggregate over the path column alone (one value per export date).
     """
-    spark = lines.sparkSession
-    staged = f"{checkpoint_root(spark)}/profile-replay-{uuid.uuid4().hex[:12]}"
-    dated = P.with_export_date(labelled_profiles_with_path(lines)).where(F.col("dt").isNotNull())
-    dated.drop("source_path").write.partitionBy("dt").parquet(staged)
-    try:
-        dates = sorted(f.split("=", 1)[1] for f in storage.child_folders(spark, staged) if f.startswith("dt="))
-        published = []
-        for date in dates:
-            day = spark.read.parquet(staged).where(F.col("dt") == F.lit(date).cast("date")).drop("dt")
-            run_id = date.replace("-", "") + "_0000"
-            S.publish(day, name, root, history=history, run_id=run_id, keep=keep,
-                      files=files, schema=P.PROFILE_TABLE, overwrite=True)
-            published.append(run_id)
-        return published
-    finally:
-        storage.delete_folder(spark, staged)
+    date_text = F.regexp_extract(F.col("source_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    dated = lines.withColumn("_date", date_text).where(F.col("_date") != "")
+    dates = sorted(r["_date"] for r in dated.select("_date").distinct().collect())
+    run_of = {d: d.replace("-", "") + "_0000" for d in dates}
+    kept_dates = dates[-keep:]
+    rows = P.with_brand(P.parse_profile_lines(dated.where(F.col("_date").isin(kept_dates)),
+                                              keep=("source_path", "_date")))
+    rows = rows.withColumn("_run", F.concat(F.regexp_replace("_date", "-", ""), F.lit("_0000")))
+    table_rows = rows.select(*P.PROFILE_TABLE.fieldNames(), "_run")
+    return S.publish_runs(table_rows, name, root, [run_of[d] for d in dates], run_column="_run",
+                          history=history, keep=keep, overwrite=True, schema=P.PROFILE_TABLE)
 
 
 def labelled_profiles_with_path(lines: DataFrame) -> DataFrame:

@@ -213,6 +213,56 @@ def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
     return run_id
 
 
+def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[str], *,
+                 run_column: str = RUN_COLUMN, history: str | None = None,
+                 partition_by: tuple[str, ...] | list[str] = (), keep: int = 7, overwrite: bool = False,
+                 schema: T.StructType | None = None, on_extra: str = "error", on_missing: str = "error") -> list[str]:
+    """Publish several runs in one job, as if each were published in ascending id order.
+
+    ``df`` carries each row's run id in ``run_column``. The end state equals publishing the runs
+    one by one with retention ``keep``: the live name shows the largest new run, and only the
+    ``keep`` newest runs (plus the live one) remain. A run that retention would remove straight away
+    is never written. All kept runs are written by one dynamic-partition insert, so the cost is one
+    pass over the input instead of one job per run. Returns the run ids written.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1")
+    spark = df.sparkSession
+    new_ids = sorted(set(run_ids_to_publish))
+    if not new_ids:
+        return []
+    bad = [r for r in new_ids if not RUN_ID_PATTERN.match(r)]
+    if bad:
+        raise ValueError(f"run ids not of the form YYYYMMDD_HHMM: {bad}")
+    root = storage.qualified(spark, root.rstrip("/"))
+    vt = VersionedTable(name, root, history or f"{name}__runs", tuple(partition_by))
+    _ensure_database(spark, name)
+    data_schema = schema or T.StructType([f for f in df.schema.fields if f.name != run_column])
+    if not spark.catalog.tableExists(vt.runs_table):
+        _create_runs_table(spark, vt, data_schema)
+    existing = set(run_ids(spark, vt))
+    repeated = sorted(existing & set(new_ids))
+    if repeated and not overwrite:
+        raise RunExistsError(f"runs {repeated} of {name} exist; pass overwrite=True to replace them")
+    live = new_ids[-1]
+    kept = set(sorted(existing | set(new_ids), reverse=True)[:keep]) | {live}
+    to_write = [r for r in new_ids if r in kept]
+
+    columns = table_columns(spark, vt)
+    rows = conform(df.withColumnRenamed(run_column, "_run"),
+                   T.StructType(list(columns.fields) + [T.StructField("_run", T.StringType())]),
+                   on_extra=on_extra, on_missing=on_missing)
+    rows = rows.where(F.col("_run").isin(to_write))
+    data_cols = [f.name for f in columns.fields if f.name not in vt.partition_by]
+    ordered = rows.select(*[F.col(c) for c in data_cols], F.col("_run").alias(RUN_COLUMN),
+                          *[F.col(c) for c in vt.partition_by])
+    shaped = ordered.hint("rebalance", RUN_COLUMN, *vt.partition_by)
+    shaped.write.option("partitionOverwriteMode", "dynamic").insertInto(vt.runs_table, overwrite=True)
+    _switch_live(spark, vt, live)
+    expire(spark, name, keep)
+    return to_write
+
+
 def run_ids(spark: SparkSession, vt: VersionedTable) -> list[str]:
     """Valid run ids known to the catalog or present as run folders under the root."""
     ids = {spec[0][1] for spec in _partition_specs(spark, vt.runs_table) if spec and spec[0][0] == RUN_COLUMN}

@@ -35,14 +35,25 @@ def upsert_serving(changes: DataFrame, serving: str, buckets: int = SERVING_BUCK
     """Merge changed (email, last_order_date) rows into the bucketed serving table at ``serving``."""
     spark = changes.sparkSession
     checkpoint_root(spark)
-    changed = changes.withColumn("bucket", _bucket(buckets))
+    # The micro-batch is read twice (touched buckets, merge); keep it instead of recomputing it.
+    changed = changes.withColumn("bucket", _bucket(buckets)).persist()
+    try:
+        _merge_into(spark, changed, serving)
+    finally:
+        changed.unpersist()
+
+
+def _merge_into(spark: SparkSession, changed: DataFrame, serving: str) -> None:
     if storage.exists(spark, serving):
         touched = changed.select("bucket").distinct()
         current = spark.read.parquet(serving).join(touched, "bucket", "left_semi")
         union = current.select("email", "last_order_date", "bucket").unionByName(changed)
     else:
         union = changed
-    merged = (union.groupBy("bucket", "email").agg(F.max("last_order_date").alias("last_order_date"))
+    # Hash-partitioning on the bucket alone also clusters (bucket, email) for the aggregate, so each
+    # bucket is merged and written by one task: one file per touched bucket per micro-batch.
+    merged = (union.repartition("bucket")
+              .groupBy("bucket", "email").agg(F.max("last_order_date").alias("last_order_date"))
               .checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(serving))

@@ -94,3 +94,21 @@ def test_bad_run_id(spark, place):
     root, name, _ = place
     with pytest.raises(ValueError):
         S.publish(_df(spark, [(1, "1", "x")]), name, root, run_id="2024-01-01")
+
+
+def test_backfill_in_one_job_equals_publishing_run_by_run(spark, tmp_path):
+    runs = [f"202401{d:02d}_0000" for d in range(1, 10)]
+    rows = [(i, str(i), "b" if i % 2 else None, r) for i, r in enumerate(runs) for _ in range(2)]
+    df = spark.createDataFrame(rows, "id int, amount string, brand string, run string")
+    one_by_one = (str(tmp_path / "a"), f"t_{uuid.uuid4().hex[:8]}.tbl")
+    together = (str(tmp_path / "b"), f"t_{uuid.uuid4().hex[:8]}.tbl")
+    for r in runs:
+        S.publish(df.where(F.col("run") == r).drop("run"), one_by_one[1], one_by_one[0],
+                  history=one_by_one[1] + "_h", partition_by=["brand"], run_id=r, keep=7)
+    S.publish_runs(df, together[1], together[0], runs, run_column="run", history=together[1] + "_h",
+                   partition_by=["brand"], keep=7)
+    for table in ("", "_h"):
+        assert _rows(spark.table(one_by_one[1] + table)) == _rows(spark.table(together[1] + table))
+    assert S.live_run_id(spark, together[1]) == runs[-1]
+    assert sorted(d for d in os.listdir(together[0]) if d.startswith("run_id=")) == \
+        sorted(d for d in os.listdir(one_by_one[0]) if d.startswith("run_id="))
