@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from martkit.functions.paths import label_by_rules
 from martkit.functions.text import is_blank
 from martkit.functions.timestamps import parse_iso_or_epoch
+from martkit.operators.quarantine import quarantine
+from martkit.session import scratch_folder
 from martkit.sources import profiles as P
 from martkit.sources.tables import SourceTables
 
@@ -53,10 +55,27 @@ def label_by_source_path(spark: SparkSession, folder: str) -> DataFrame:
     return paths.select("source_path", label_by_rules(F.col("source_path")).alias("brand"))
 
 
+def ingest_with_quarantine(lines: DataFrame, quarantine_at: str, records_at: str) -> DataFrame:
+    """Move lines that are not JSON records to a side table and ingest the rest.
+
+    Corrupt lines (neither blank nor a JSON object or array of objects) go unchanged to
+    ``quarantine_at``; the remaining lines are parsed with the declared layout, labelled and written
+    to ``records_at``. Returns the quarantined lines read back.
+    """
+    good = quarantine(lines.select("line_id", "source_path", "line"),
+                      P.json_shape(F.col("line")) == "corrupt", quarantine_at, mode="overwrite")
+    P.with_brand(P.parse_profile_lines(good)).write.mode("overwrite").parquet(records_at)
+    return lines.sparkSession.read.parquet(quarantine_at)
+
+
 def json_corrupt_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines that are neither blank nor a JSON object or array of objects, unchanged."""
-    lines = _lines(spark, folder)
-    return lines.where(P.json_shape(F.col("line")) == "corrupt").select("line_id", "source_path", "line")
+    """Lines that are neither blank nor a JSON object or array of objects, unchanged.
+
+    They are quarantined to a side table under the checkpoint folder while the other lines are
+    ingested; the side table is returned.
+    """
+    base = scratch_folder(spark, "profile-ingest")
+    return ingest_with_quarantine(_lines(spark, folder), f"{base}/quarantine", f"{base}/records")
 
 
 def promote_attributes(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import decimal_or_null, is_decimal_text
-from martkit.functions.wkt import parse_rings, polygon_rings, ring_area, vertex_count, wkt_status
+from martkit.functions.wkt import polygon_rings, ring_area, vertex_count, with_parsed_wkt, wkt_status
+from martkit.operators.quarantine import quarantine
+from martkit.session import scratch_folder
 from martkit.operators.spatial import points_in_polygons
 from martkit.plans import reach
 from martkit.sources.tables import SourceTables
@@ -202,17 +204,25 @@ def reach_by_lookback(spark: SparkSession, folder: str, as_of: str = REPORT_AS_O
     return wide.select(rows.alias("r")).select("r.*")
 
 
-def zone_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct (cust_id, g) of the zone table with its WKT status and vertex count."""
-    geom = SourceTables(spark, folder).geom.select("cust_id", "g").distinct()
-    status = wkt_status(F.col("g"))
-    return geom.select(
-        "cust_id", "g", status.alias("status"),
+def classify_zones(geom: DataFrame) -> DataFrame:
+    """Each distinct (cust_id, g) with its WKT status, eligibility of its text and vertex count."""
+    parsed = with_parsed_wkt(geom.select("cust_id", "g").distinct(), "g", "status", "_rings")
+    return parsed.select(
+        "cust_id", "g", "status",
         F.coalesce(F.col("g").startswith("POLYGON"), F.lit(False)).alias("eligible_text"),
-        F.when(status.isin("polygon", "multipolygon"), vertex_count(parse_rings(F.col("g"))))
+        F.when(F.col("status").isin("polygon", "multipolygon"), vertex_count(F.col("_rings")))
         .cast("int").alias("n_vertices"))
 
 
+def zone_validation(spark: SparkSession, folder: str, quarantine_at: str | None = None) -> DataFrame:
+    """Classify every zone text; rows whose status is not 'polygon' are copied to a quarantine
+    table (under the checkpoint folder unless ``quarantine_at`` is given). Returns all rows."""
+    checked = classify_zones(SourceTables(spark, folder).geom)
+    target = quarantine_at or f"{scratch_folder(spark, 'zone-quarantine')}"
+    quarantine(checked, F.col("status") != "polygon", target, mode="overwrite")
+    return checked
+
+
 def zone_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rings, vertices, outer bounding box and planar area of each well-formed eligible zone."""
     zones = _zones(SourceTables(spark, folder)).select("restaurant_id", "wkt").distinct()
