@@ -13,7 +13,7 @@ each record onto the target table in a single projection over a VARIANT form of
   ``custom_attributes`` reduced to its unmapped non-NULL members and ``custom_events`` elements
   reduced to name, first and last.
 
-Nothing leaves the JVM; the one aggregate is the batch's set of attribute names, a few strings.
+Nothing leaves the JVM; the only other jobs are existence tests for the promoted timestamp attributes.
 """
 
 from __future__ import annotations
@@ -54,11 +54,13 @@ def _typed(text: Column, target: T.DataType) -> Column:
     return text.try_cast(target)
 
 
-def batch_attribute_names(objects: DataFrame, obj_col: str = "obj") -> set[str]:
-    """Names of ``custom_attributes`` members that occur anywhere in the batch (a schema-sized set)."""
-    ca = _as_map(F.col(obj_col)).getItem(ATTRIBUTES)
-    keys = objects.select(F.explode(F.map_keys(_as_map(ca))).alias("k")).distinct()
-    return {r["k"] for r in keys.collect()}
+def batch_attribute_names(objects: DataFrame, names: list[str], obj_col: str = "obj") -> set[str]:
+    """Which of ``names`` occur as a ``custom_attributes`` member in at least one record.
+
+    Each name is an existence test, which stops at the first record that has it.
+    """
+    attrs = _as_map(_as_map(F.col(obj_col)).getItem(ATTRIBUTES))
+    return {n for n in names if not objects.where(F.map_contains_key(attrs, n)).isEmpty()}
 
 
 def _member_struct(v: Column, members: tuple[str, ...]) -> Column:
@@ -73,38 +75,46 @@ def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj"
     """Map VARIANT records (one JSON object per row in ``obj_col``) onto ``target``.
 
     ``known_attributes`` is the set of attribute names the batch holds; it is computed from the
-    batch when not given. Columns come out in the target's order and types.
+    batch when not given. Columns come out in the target's order and types. The record is turned
+    into a map once, and each value's text once, in staged projections, so no conversion is
+    repeated for every column that uses it.
     """
     names = target.fieldNames()
     if overflow is not None and overflow not in names:
         raise ValueError(f"the target has no overflow column {overflow!r}; pass overflow=None to drop leftovers")
     if known_attributes is None:
-        known_attributes = batch_attribute_names(objects, obj_col)
-    rec = _as_map(F.col(obj_col))
-    attrs = _as_map(rec.getItem(ATTRIBUTES))
-    aliases = _as_array(rec.getItem(ALIASES))
+        stamped = [f.name for f in target.fields if isinstance(f.dataType, T.TimestampType)]
+        known_attributes = batch_attribute_names(objects, stamped, obj_col)
     mapped = [n for n in names if n != overflow]
-
-    cols = []
-    for field in target.fields:
-        name, dtype = field.name, field.dataType
-        if name == overflow:
-            continue
-        if name == ALIASES:
-            items = F.transform(aliases, lambda a: _member_struct(a, ALIAS_MEMBERS))
-            value = F.when(F.size(aliases) > 0, F.to_json(F.to_variant_object(items)))
+    plain = [f for f in target.fields if f.name not in (overflow, ALIASES)]
+
+    staged = objects.select(_as_map(F.col(obj_col)).alias("_rec"))
+    staged = staged.select("_rec", _as_map(F.col("_rec").getItem(ATTRIBUTES)).alias("_attrs"),
+                           _as_array(F.col("_rec").getItem(ALIASES)).alias("_aliases"))
+    texts = []
+    for f in plain:
+        texts += [F.coalesce(F.map_contains_key("_rec", f.name), F.lit(False)).alias(f"_has_{f.name}"),
+                  variant_text(F.col("_rec").getItem(f.name)).alias(f"_top_{f.name}"),
+                  variant_text(F.col("_attrs").getItem(f.name)).alias(f"_attr_{f.name}")]
+    staged = staged.select("_rec", "_attrs", "_aliases", *texts)
+
+    cols = {}
+    for f in plain:
+        name, dtype = f.name, f.dataType
+        promoted_text = F.col(f"_attr_{name}")
+        if isinstance(dtype, T.TimestampType) and name in known_attributes:
+            promoted = parse_iso_or_epoch(promoted_text)
         else:
-            top = F.map_contains_key(rec, name)
-            promoted_text = variant_text(attrs.getItem(name))
-            if isinstance(dtype, T.TimestampType) and name in known_attributes:
-                promoted = parse_iso_or_epoch(promoted_text)
-            else:
-                promoted = _typed(promoted_text, dtype)
-            value = F.when(F.coalesce(top, F.lit(False)), _typed(variant_text(rec.getItem(name)), dtype)) \
-                .otherwise(promoted)
-        cols.append(value.cast(dtype).alias(name))
+            promoted = _typed(promoted_text, dtype)
+        value = F.when(F.col(f"_has_{name}"), _typed(F.col(f"_top_{name}"), dtype)).otherwise(promoted)
+        cols[name] = value.cast(dtype).alias(name)
+    aliases = F.col("_aliases")
+    alias_items = F.transform(aliases, lambda a: _member_struct(a, ALIAS_MEMBERS))
+    if ALIASES in names:
+        cols[ALIASES] = F.when(F.size(aliases) > 0, F.to_json(F.to_variant_object(alias_items))).alias(ALIASES)
 
     if overflow is not None:
+        rec, attrs = F.col("_rec"), F.col("_attrs")
         special = {ATTRIBUTES, EVENTS, ALIASES}
         rest = F.map_filter(rec, lambda k, v: ~k.isin(mapped + sorted(special)) & ~F.is_variant_null(v))
         leftover_attrs = F.coalesce(
@@ -119,9 +129,7 @@ def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj"
         pieces.append(F.when(has_events, F.create_map(F.lit(EVENTS), reshaped))
                       .otherwise(F.create_map().cast("map<string,variant>")))
         if ALIASES not in names:
-            items = F.to_variant_object(F.transform(aliases, lambda a: _member_struct(a, ALIAS_MEMBERS)))
-            pieces.append(F.when(F.size(aliases) > 0, F.create_map(F.lit(ALIASES), items))
+            pieces.append(F.when(F.size(aliases) > 0, F.create_map(F.lit(ALIASES), F.to_variant_object(alias_items)))
                           .otherwise(F.create_map().cast("map<string,variant>")))
-        doc = F.to_json(F.map_concat(*pieces))
-        cols.insert(names.index(overflow), doc.alias(overflow))
-    return objects.select(*cols)
+        cols[overflow] = F.to_json(F.map_concat(*pieces)).alias(overflow)
+    return staged.select(*[cols[n] for n in names])

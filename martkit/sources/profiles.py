@@ -107,19 +107,27 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line", keep: tuple[st
     return lines.select(*keep, F.explode(rec).alias("_r")).select(*keep, "_r.*")
 
 
+def _first_char(line: Column) -> Column:
+    return F.substring(F.ltrim(F.regexp_replace(line, r"^\s+", "")), 1, 1)
+
+
+def _is_object(v: Column) -> Column:
+    return F.schema_of_variant(v).startswith("OBJECT<")
+
+
 def json_shape(line: Column) -> Column:
     """'blank', 'object', 'object_array' or 'corrupt' for one line of text.
 
     A line is corrupt when it is not blank and is not a JSON object or an array of JSON objects.
+    Valid JSON starting with '{' is an object, so only array lines have their elements inspected.
     """
     parsed = F.try_parse_json(line)
-    schema = F.schema_of_variant(parsed)
+    first = _first_char(line)
     return (F.when(is_blank(line), F.lit("blank"))
             .when(parsed.isNull(), F.lit("corrupt"))
-            .when(schema.startswith("OBJECT<"), F.lit("object"))
-            .when(schema.startswith("ARRAY<") & F.forall(
-                F.variant_get(parsed, "$", "array<variant>"),
-                lambda e: F.schema_of_variant(e).startswith("OBJECT<")), F.lit("object_array"))
+            .when(first == "{", F.lit("object"))
+            .when((first == "[") & F.forall(F.variant_get(parsed, "$", "array<variant>"), _is_object),
+                  F.lit("object_array"))
             .otherwise(F.lit("corrupt")))
 
 
@@ -129,11 +137,10 @@ def json_objects(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...]
     Object lines give their object, arrays their object elements; other lines give nothing.
     """
     parsed = F.try_parse_json(F.col(line_col))
-    schema = F.schema_of_variant(parsed)
-    objs = (F.when(schema.startswith("OBJECT<"), F.array(parsed))
-            .when(schema.startswith("ARRAY<"), F.filter(
-                F.variant_get(parsed, "$", "array<variant>"),
-                lambda e: F.schema_of_variant(e).startswith("OBJECT<")))
+    first = _first_char(F.col(line_col))
+    objs = (F.when(parsed.isNull(), F.array())
+            .when(first == "{", F.array(parsed))
+            .when(first == "[", F.filter(F.variant_get(parsed, "$", "array<variant>"), _is_object))
             .otherwise(F.array()))
     return lines.select(*keep, F.explode(objs).alias("obj"))
 
@@ -164,19 +171,18 @@ def _as_map(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>")
 
 
-def _json_type(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull() | F.is_variant_null(v), F.lit(None).cast("string"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.startswith("ARRAY<"), F.lit("array"))
-            .when(s.startswith("OBJECT<"), F.lit("object"))
+def _json_type(schema: Column) -> Column:
+    """The JSON type named by a variant schema string (NULL for JSON null or an absent value)."""
+    return (F.when(schema.isNull() | (schema == "VOID"), F.lit(None).cast("string"))
+            .when(schema == "STRING", F.lit("string"))
+            .when(schema == "BOOLEAN", F.lit("boolean"))
+            .when(schema.startswith("ARRAY<"), F.lit("array"))
+            .when(schema.startswith("OBJECT<"), F.lit("object"))
             .otherwise(F.lit("number")))
 
 
-def _integral(v: Column) -> Column:
-    s = F.schema_of_variant(v)
-    return s.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | s.rlike(r"^DECIMAL\(\d+,0\)$")
+def _integral(schema: Column) -> Column:
+    return schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
 def unknown_keys(objs: DataFrame, obj_col: str = "obj") -> DataFrame:
@@ -198,21 +204,24 @@ def unknown_keys(objs: DataFrame, obj_col: str = "obj") -> DataFrame:
 
 def type_mismatches(objs: DataFrame, obj_col: str = "obj") -> DataFrame:
     """One row (field, json_type) per record and layout field whose non-NULL value has a JSON
-    type the layout's type cannot hold. String fields never mismatch."""
-    m = _as_map(F.col(obj_col))
+    type the layout's type cannot hold. String fields never mismatch.
+
+    Each field's value is fetched and its type described once, in its own projection, so the
+    nested value is walked a single time however many rules look at its type.
+    """
+    typed = [f for f in PROFILE_LAYOUT.fields if not isinstance(f.dataType, T.StringType)]
+    schemas = objs.select(*[F.schema_of_variant(F.variant_get(F.col(obj_col), f"$.{f.name}", "variant"))
+                            .alias(f.name) for f in typed])
     checks = []
-    for field in PROFILE_LAYOUT.fields:
-        v = m.getItem(field.name)
-        jt = _json_type(v)
-        t = field.dataType
-        if isinstance(t, T.StringType):
-            continue
+    for field in typed:
+        s, t = F.col(field.name), field.dataType
+        jt = _json_type(s)
         if isinstance(t, T.ArrayType):
             bad = jt != "array"
         elif isinstance(t, T.StructType):
             bad = jt != "object"
         elif isinstance(t, T.LongType):
-            bad = (jt != "number") | ~_integral(v)
+            bad = (jt != "number") | ~_integral(s)
         elif isinstance(t, T.DoubleType):
             bad = jt != "number"
         elif isinstance(t, T.BooleanType):
@@ -221,7 +230,7 @@ def type_mismatches(objs: DataFrame, obj_col: str = "obj") -> DataFrame:
             continue
         checks.append(F.when(jt.isNotNull() & bad, F.struct(F.lit(field.name).alias("field"), jt.alias("json_type"))))
     found = F.filter(F.array(*checks), lambda c: c.isNotNull())
-    return objs.select(F.explode(found).alias("c")).select("c.field", "c.json_type")
+    return schemas.select(F.explode(found).alias("c")).select("c.field", "c.json_type")
 
 
 def infer_layout(lines: DataFrame, line_col: str = "line") -> str:
