@@ -85,10 +85,16 @@ PROFILE_TABLE: T.StructType = T.StructType(list(PROFILE_LAYOUT.fields) + [T.Stru
 
 
 def _record_candidates(line: Column, layout: T.StructType | str) -> Column:
-    """array<layout> of the records a line holds (empty for a blank line)."""
+    """array<layout> of the records a line holds (empty for a blank line).
+
+    Text that is not valid JSON gives one all-NULL record. The JSON reader alone would keep the
+    fields it read before the point where a truncated line breaks off inside a nested array.
+    """
     as_array = F.from_json(line, f"ARRAY<{layout}>" if isinstance(layout, str) else T.ArrayType(layout))
     as_object = F.from_json(line, layout)
+    nothing = F.from_json(F.lit("{}"), layout)
     return (F.when(is_blank(line), F.array())
+            .when(F.try_parse_json(line).isNull(), F.array(nothing))
             .when(F.ltrim(line).startswith("["), F.coalesce(as_array, F.array(as_object)))
             .otherwise(F.array(as_object)))
 
