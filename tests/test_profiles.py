@@ -88,3 +88,38 @@ def test_latest_per_key_incremental_equals_all_at_once(spark):
         merged = batch if current is None else current.unionByName(batch)
         current = P.latest_per_key(merged)
     assert {r["external_id"]: r["email"] for r in current.collect()} == once
+
+
+def test_promoted_timestamps(spark):
+    import datetime as dt
+    from martkit.functions.timestamps import parse_iso_or_epoch
+    cases = {"2018-03-04T05:06:07.000Z": dt.datetime(2018, 3, 4, 5, 6, 7),
+             "2018-03-04T05:06:07-05:00": dt.datetime(2018, 3, 4, 10, 6, 7),
+             "2018-03-04 05:06:07": dt.datetime(2018, 3, 4, 5, 6, 7),
+             "2018-03-04": dt.datetime(2018, 3, 4),
+             "2018-03-04T05:06:07.123456+01:00": dt.datetime(2018, 3, 4, 4, 6, 7, 123456),
+             "20180304T050607Z": None, "2018-W09-7": None, "yesterday": None, "2018-02-30": None,
+             None: dt.datetime(1970, 1, 1)}
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["ts"] for r in df.select("t", parse_iso_or_epoch(F.col("t")).alias("ts")).collect()}
+    assert got == cases
+
+
+def test_reshaped_events_and_alias_json(spark):
+    from martkit.plans.profile_reports import aliases_json, reshaped_events
+    lines = _lines(spark, [
+        '{"external_id": "1", "custom_events": [{"name": "open", "count": 3, "first": "a", "last": null}, null],'
+        ' "user_aliases": [{"alias_label": "crm", "alias_name": "x"}, {"alias_name": "y"}]}',
+        '{"external_id": "2", "custom_events": [], "user_aliases": []}',
+        '{"external_id": "3"}',
+    ])
+    recs = P.parse_profile_lines(lines, keep=())
+    out = {r["external_id"]: r for r in recs.select(
+        "external_id", reshaped_events(F.col("custom_events")).alias("ev"),
+        aliases_json(F.col("user_aliases")).alias("al")).collect()}
+    assert [None if e is None else e.asDict() for e in out["1"]["ev"]] == [
+        {"name": "open", "first": "a", "last": None}, None]
+    assert json.loads(out["1"]["al"]) == [{"alias_label": "crm", "alias_name": "x"},
+                                          {"alias_label": None, "alias_name": "y"}]
+    assert out["2"]["ev"] == [] and out["2"]["al"] is None
+    assert out["3"]["ev"] is None and out["3"]["al"] is None
