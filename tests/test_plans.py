@@ -16,7 +16,8 @@ def test_delivery_reach_plan(spark, sf0001):
     plan = _plan(reach_reports.delivery_reach(spark, sf0001))
     assert not any(node in plan for node in PYTHON_NODES + LOOP_NODES)
     assert "GreaterThanOrEqual(last_order_date_ct" in plan
-    assert "StringStartsWith(g,POLYGON)" in plan
+    zones = _plan(reach_reports.eligible_zones(spark, sf0001))
+    assert "StringStartsWith(g,POLYGON)" in zones and "In(package_state_type_id" in zones
 
 
 def test_profile_paths_stay_in_the_jvm(spark, sf0001):
