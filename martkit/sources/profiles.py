@@ -271,3 +271,18 @@ def latest_per_key(records: DataFrame, key: str = "external_id",
     latest = keyed.groupBy(key).agg(
         F.max_by(F.struct(*payload), F.struct(*order)).alias("_latest"))
     return latest.select(key, *[F.col("_latest")[c].alias(c) for c in payload])
+
+
+def read_profile_files(spark, paths: str | list[str], layout: T.StructType | str = PROFILE_LAYOUT,
+                       path_column: str = "source_path", recursive: bool = True) -> DataFrame:
+    """Read JSON Lines export files with the declared layout, one row per record.
+
+    The files are read as text and parsed by :func:`parse_profile_lines`, so files and the
+    ``profile_lines`` table give the same records. ``path_column`` holds each record's file URI
+    (decoded), taken from the scan's file metadata.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    text = reader.text(paths if isinstance(paths, list) else [paths])
+    lines = text.select(F.col("value").alias("line"),
+                        F.url_decode(F.col("_metadata.file_path")).alias(path_column))
+    return parse_profile_lines(lines, keep=(path_column,), layout=layout)

@@ -123,3 +123,26 @@ def test_reshaped_events_and_alias_json(spark):
                                           {"alias_label": None, "alias_name": "y"}]
     assert out["2"]["ev"] == [] and out["2"]["al"] is None
     assert out["3"]["ev"] is None and out["3"]["al"] is None
+
+
+def test_reading_files_equals_reading_the_lines_table(spark, tmp_path):
+    texts = ['{"external_id": "1", "apps": [{"sessions": "many"}]}', "", '[{"external_id": "2"}, {"external_id": 3}]',
+             '{"external_id": "4", "email": "x']
+    folder = tmp_path / "landing" / "xxx_app" / "dt=2025-01-01"
+    folder.mkdir(parents=True)
+    (folder / "part-1.json").write_text("\n".join(texts) + "\n")
+    from_files = P.read_profile_files(spark, str(tmp_path / "landing"))
+    path = from_files.select("source_path").first()[0]
+    from_table = P.parse_profile_lines(_lines(spark, texts, path=path))
+    key = ["source_path", "external_id", "email"]
+    assert sorted(map(tuple, from_files.select(key).collect()), key=str) == \
+        sorted(map(tuple, from_table.select(key).collect()), key=str)
+    assert path.startswith("file:") and path.endswith("dt=2025-01-01/part-1.json")
+
+
+def test_label_with_a_python_function(spark):
+    from martkit.functions.paths import label_with_function
+    df = spark.createDataFrame([("a/xxx/b",), ("a/other",), (None,)], "p string")
+    got = {r["p"]: r["b"] for r in df.select("p", label_with_function(
+        F.col("p"), lambda p: "first" if "xxx" in p else None).alias("b")).collect()}
+    assert got == {"a/xxx/b": "first", "a/other": None, None: None}
