@@ -58,3 +58,18 @@ def login_email_collisions(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count_distinct("login_user_id").alias("n_logins"),
                  F.count_distinct("email").alias("n_spellings"))
             .where(F.col("n_logins") >= 2))
+
+
+def active_emails_by_brand(spark: SparkSession, folder: str, as_of: str = REPORT_AS_OF,
+                           lookback_days: int = 380) -> DataFrame:
+    """Per order brand: emails with an order inside the activity window, and those rows' orders.
+
+    The window is the reach job's (``as_of`` minus ``lookback_days``, no upper bound), so the
+    figures size brand campaigns over the same audience.
+    """
+    doa = SourceTables(spark, folder).diner_order_agg
+    cutoff = F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.lit(lookback_days))
+    recent = doa.where(F.col("last_order_date_ct") >= cutoff)
+    return (recent.groupBy("brand")
+            .agg(F.count_distinct("diner_email").alias("n_active_emails"),
+                 F.sum("order_count").cast("bigint").alias("n_orders")))

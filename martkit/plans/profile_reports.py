@@ -296,3 +296,21 @@ def push_reachable_users(spark: SparkSession, folder: str) -> DataFrame:
                       & t["token"].isNotNull() & (t["token"] != ""))
     counted = cur.select("external_id", F.size(usable).cast("bigint").alias("n_tokens"))
     return counted.where(F.col("n_tokens") > 0)
+
+
+def export_freshness_by_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed folder of the export: brand, latest export date, export days, files and lines.
+
+    The feed folder is the part of the source path before its ``dt=YYYY-MM-DD`` folder; a feed
+    whose latest date lags the others has stopped delivering.
+    """
+    lines = _lines(spark, folder)
+    feed = F.regexp_extract(F.col("source_path"), r"^(.*)/dt=\d{4}-\d{2}-\d{2}/[^/]*$", 1)
+    dt_text = F.regexp_extract(F.col("source_path"), r"/dt=(\d{4}-\d{2}-\d{2})/", 1)
+    dated = lines.select(feed.alias("feed_path"), F.try_to_date(dt_text, "yyyy-MM-dd").alias("dt"), "source_path")
+    return (dated.where(F.col("feed_path") != "")
+            .groupBy("feed_path")
+            .agg(F.max("dt").alias("latest_dt"), F.count_distinct("dt").alias("n_export_days"),
+                 F.count_distinct("source_path").alias("n_files"), F.count(F.lit(1)).alias("n_lines"))
+            .select("feed_path", label_by_rules(F.col("feed_path")).alias("brand"),
+                    "latest_dt", "n_export_days", "n_files", "n_lines"))

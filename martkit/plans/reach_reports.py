@@ -275,3 +275,15 @@ def unknown_postal_codes(spark: SparkSession, folder: str) -> DataFrame:
         unknown = counted.join(known, "zip", "left_anti")
         parts.append(unknown.select(F.lit(source).alias("source"), "zip", "n_rows"))
     return parts[0].unionByName(parts[1])
+
+
+def diners_with_several_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Diners whose last-address table holds more than one distinct address, with row counts.
+
+    Each extra address repeats the diner in the reach pairs, so these rows explain repeated pairs.
+    """
+    a = SourceTables(spark, folder).diner_last_address
+    address = F.struct("zip", "lat", "lon")
+    return (a.groupBy("diner_id")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(address).alias("n_addresses"))
+            .where(F.col("n_addresses") > 1))
