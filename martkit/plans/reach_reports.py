@@ -182,25 +182,33 @@ def reach_by_lookback(spark: SparkSession, folder: str, as_of: str = REPORT_AS_O
                       lookbacks: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
     """Pairs, diners and restaurants reached under several activity windows, from one spatial join.
 
-    The join runs once with the longest window; each pair carries its email's latest order time,
-    and each shorter window is a filter on that time, evaluated as conditional aggregates.
+    The join runs once with the longest window and each pair carries its email's latest order
+    time. A diner (or restaurant) is reached under a window when its latest paired order time is
+    inside it, so one grouping-sets pass computes the latest time per diner, per restaurant and
+    the pair counts, all with partial aggregation and without distinct aggregates; each window is
+    then a conditional count over those few rows.
     """
     t = SourceTables(spark, folder)
     longest = max(lookbacks)
     diners = _diners(t, as_of, longest, with_last_order=True)
-    matched = reach.matched_diners(_zones(t), diners)
+    matched = reach.matched_diners(_zones(t), diners).select("diner_id", "restaurant_id", "last_order_date")
     as_of_lit = reach._as_of_literal(as_of)
-    aggs = []
-    for days in lookbacks:
-        inside = F.col("last_order_date") >= as_of_lit - F.make_dt_interval(F.lit(days))
-        aggs += [F.count(F.when(inside, 1)).alias(f"p{days}"),
-                 F.count_distinct(F.when(inside, F.col("diner_id"))).alias(f"d{days}"),
-                 F.count_distinct(F.when(inside, F.col("restaurant_id"))).alias(f"r{days}")]
-    wide = matched.agg(*aggs)
-    rows = F.explode(F.array(*[F.struct(F.lit(days).cast("int").alias("lookback_days"),
-                                        F.col(f"p{days}").alias("n_pairs"),
-                                        F.col(f"d{days}").alias("n_diners"),
-                                        F.col(f"r{days}").alias("n_restaurants")) for days in lookbacks]))
+    cutoffs = {days: as_of_lit - F.make_dt_interval(F.lit(days)) for days in lookbacks}
+    pair_counts = [F.count(F.when(F.col("last_order_date") >= cutoffs[d], 1)).alias(f"p{d}") for d in lookbacks]
+    level = (matched.groupingSets([["diner_id"], ["restaurant_id"], []], "diner_id", "restaurant_id")
+             .agg(F.max("last_order_date").alias("latest"), F.grouping_id().alias("g"), *pair_counts))
+    # grouping_id: 1 for the per-diner rows, 2 for the per-restaurant rows, 3 for the total row.
+    totals = []
+    for d in lookbacks:
+        inside = F.col("latest") >= cutoffs[d]
+        totals += [F.sum(F.when(F.col("g") == 3, F.col(f"p{d}"))).alias(f"p{d}"),
+                   F.count(F.when((F.col("g") == 1) & inside, 1)).alias(f"d{d}"),
+                   F.count(F.when((F.col("g") == 2) & inside, 1)).alias(f"r{d}")]
+    wide = level.agg(*totals)
+    rows = F.explode(F.array(*[F.struct(F.lit(d).cast("int").alias("lookback_days"),
+                                        F.coalesce(F.col(f"p{d}"), F.lit(0)).cast("bigint").alias("n_pairs"),
+                                        F.col(f"d{d}").alias("n_diners"),
+                                        F.col(f"r{d}").alias("n_restaurants")) for d in lookbacks]))
     return wide.select(rows.alias("r")).select("r.*")
 
 
