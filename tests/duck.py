@@ -1,4 +1,4 @@
-"""Running the reference SQL statements on DuckDB over the same Parquet tables."""
+"""Running the SQL statements of query results on DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
