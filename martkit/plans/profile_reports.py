@@ -232,9 +232,17 @@ def alias_identity_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_profile_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Line texts delivered at least twice, with copies, files and the first line id."""
+    """Line texts delivered at least twice, with copies, files and the first line id.
+
+    Lines are long JSON texts, so the first pass shuffles only a 256-bit digest per line to find
+    digests seen twice; only lines with such a digest are then grouped by their exact text.
+    """
     lines = _lines(spark, folder).where(~is_blank(F.col("line")))
-    return (lines.groupBy("line")
+    digest = F.sha2(F.col("line"), 256)
+    repeated = (lines.select(digest.alias("_digest")).groupBy("_digest").count()
+                .where(F.col("count") >= 2).select("_digest"))
+    candidates = lines.withColumn("_digest", digest).join(repeated, "_digest", "left_semi")
+    return (candidates.groupBy("line")
             .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("source_path").alias("n_files"),
                  F.min("line_id").alias("first_line_id"))
             .where(F.col("n_copies") >= 2))

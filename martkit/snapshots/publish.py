@@ -164,16 +164,24 @@ def _insert_run(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id:
         spark.catalog.dropTempView(view)
 
 
+def _shape(df: DataFrame, vt: VersionedTable, files: int | None) -> DataFrame:
+    """Fix the file layout of a run: a set file count, or adaptive sizing by rebalancing."""
+    if vt.partition_by:
+        return df.hint("rebalance", *vt.partition_by)
+    return df.repartition(files) if files else df.hint("rebalance")
+
+
 def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
-            partition_by: tuple[str, ...] | list[str] = (), run_id: str | None = None, files: int = 10,
+            partition_by: tuple[str, ...] | list[str] = (), run_id: str | None = None, files: int | None = 10,
             keep: int | None = 7, overwrite: bool = False, schema: T.StructType | None = None,
             on_extra: str = "error", on_missing: str = "error") -> str:
     """Publish ``df`` as a new run of the versioned table ``name`` stored under ``root``.
 
     Creates the databases and the runs table when missing (from ``schema``, else from ``df``),
-    conforms ``df`` to the table's columns by name, writes the run as ``files`` files (or, for a
-    partitioned table, rebalanced across partition values so a skewed value is split), switches the
-    live name to it and expires old runs down to ``keep``. Returns the run id.
+    conforms ``df`` to the table's columns by name, writes the run as ``files`` files (with
+    ``files=None``, or for a partitioned table, the rows are rebalanced so adaptive execution sizes
+    the files and splits a skewed partition value), switches the live name to it and expires old
+    runs down to ``keep``. Returns the run id.
     """
     spark = df.sparkSession
     run_id = run_id or new_run_id()
@@ -190,18 +198,14 @@ def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
     exists = _run_exists(spark, vt, run_id)
     if exists and not overwrite:
         raise RunExistsError(f"run {run_id} of {name} exists; pass overwrite=True to replace it")
-    shaped = (conformed.hint("rebalance", *vt.partition_by) if vt.partition_by
-              else conformed.repartition(files))
+    shaped = _shape(conformed, vt, files)
     if exists and live_run_id(spark, name) == run_id:
         staged = f"{root}/_staging_{run_id}_{uuid.uuid4().hex[:8]}"
         shaped.write.parquet(staged)
         cols = ", ".join(f"`{f.name}`" for f in table_columns(spark, vt).fields)
         _switch_live(spark, vt, run_id, f"SELECT {cols} FROM parquet.`{staged}`")
         try:
-            restaged = spark.read.parquet(staged)
-            restaged = (restaged.hint("rebalance", *vt.partition_by) if vt.partition_by
-                        else restaged.repartition(files))
-            _insert_run(spark, vt, restaged, run_id)
+            _insert_run(spark, vt, _shape(spark.read.parquet(staged), vt, files), run_id)
             _switch_live(spark, vt, run_id)
         finally:
             storage.delete_folder(spark, staged)

@@ -112,3 +112,13 @@ def test_backfill_in_one_job_equals_publishing_run_by_run(spark, tmp_path):
     assert S.live_run_id(spark, together[1]) == runs[-1]
     assert sorted(d for d in os.listdir(together[0]) if d.startswith("run_id=")) == \
         sorted(d for d in os.listdir(one_by_one[0]) if d.startswith("run_id="))
+
+
+def test_file_count_is_kept_or_left_to_adaptive_sizing(spark, place):
+    root, name, _ = place
+    df = spark.range(200).selectExpr("cast(id as int) as id", "cast(id as string) as amount", "'x' as brand")
+    S.publish(df, name, root, run_id="20240101_0900", files=7)
+    parts = [f for f in os.listdir(os.path.join(root, "run_id=20240101_0900")) if f.endswith(".parquet")]
+    assert len(parts) == 7
+    S.publish(df, name, root, run_id="20240101_1000", files=None)
+    assert spark.table(name).count() == 200
