@@ -18,7 +18,6 @@ from martkit.plans.ingest_reports import ADDRESS_TABLE
 from martkit.operators.conform import conform
 from martkit.session import checkpoint_root
 from martkit.snapshots import publish as S
-from martkit.snapshots import storage
 from martkit.sources import profiles as P
 from martkit.sources.tables import SourceTables
 
@@ -123,12 +122,6 @@ def replay_profile_exports(lines: DataFrame, name: str, root: str, history: str,
                           history=history, keep=keep, overwrite=True, schema=P.PROFILE_TABLE)
 
 
-def labelled_profiles_with_path(lines: DataFrame) -> DataFrame:
-    """As :func:`labelled_profiles`, also keeping ``source_path``."""
-    recs = P.with_brand(P.parse_profile_lines(lines))
-    return recs.select(*P.PROFILE_TABLE.fieldNames(), "source_path")
-
-
 def snapshot_replay_runs(spark: SparkSession, folder: str, root: str | None = None,
                          name: str | None = None) -> DataFrame:
     """Backfill the profile history one export date per run; (run_id, n_rows) of the kept runs."""
