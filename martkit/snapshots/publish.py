@@ -165,10 +165,16 @@ def _insert_run(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id:
 
 
 def _shape(df: DataFrame, vt: VersionedTable, files: int | None) -> DataFrame:
-    """Fix the file layout of a run: a set file count, or adaptive sizing by rebalancing."""
+    """Fix the file layout of a run: a set file count, or adaptive sizing by rebalancing.
+
+    A set count hash-partitions on the row's content: that spreads rows evenly and is
+    deterministic when a task is retried, without the full sort a round-robin split needs.
+    """
     if vt.partition_by:
         return df.hint("rebalance", *vt.partition_by)
-    return df.repartition(files) if files else df.hint("rebalance")
+    if not files:
+        return df.hint("rebalance")
+    return df.repartition(files, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
 
 
 def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
