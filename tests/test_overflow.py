@@ -8,6 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import types as T
 
 from martkit.operators.overflow import fit_to_target
@@ -86,3 +89,43 @@ def test_every_value_lands_somewhere(spark):
             assert key in doc or row[key] is not None
         for key, value in (rec.get("custom_attributes") or {}).items():
             assert key in doc["custom_attributes"] or row[key] is not None
+
+
+_values = st.one_of(st.none(), st.booleans(), st.integers(-5, 5), st.text("abc", max_size=3),
+                    st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.text("xy", min_size=1, max_size=2),
+                                                                            st.integers(0, 3), max_size=2))
+_records = st.dictionaries(st.sampled_from(["external_id", "email", "Email", "country", "zip_code", "extra", "tags"]),
+                           _values, max_size=5)
+_attrs = st.dictionaries(st.sampled_from(["zip_code", "last_order_date", "tier", "Zip_Code"]),
+                         st.one_of(st.none(), st.text("12", max_size=3)), max_size=3)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(_records, _attrs), min_size=1, max_size=6))
+def test_generated_records_lose_nothing(spark, batch):
+    # Made-up records with drifting keys and types.
+    texts = []
+    for i, (rec, attrs) in enumerate(batch):
+        doc = dict(rec)
+        doc["external_id"] = f"id{i}"
+        doc["custom_attributes"] = attrs
+        texts.append(json.dumps(doc))
+    got = _fit(spark, texts)
+    for i, (rec, attrs) in enumerate(batch):
+        row = got[f"id{i}"]
+        doc = json.loads(row["data_json"])
+        for key, value in rec.items():
+            if key in ("external_id",) or value is None:
+                continue
+            if key in ("email", "zip_code"):
+                assert row[key] is not None
+            else:
+                assert doc[key] == value
+        for key, value in attrs.items():
+            if value is None:
+                continue
+            if key in ("zip_code", "last_order_date"):
+                if key == "zip_code" and "zip_code" not in rec:
+                    assert row["zip_code"] == value
+            else:
+                assert doc["custom_attributes"][key] == value

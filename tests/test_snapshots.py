@@ -6,6 +6,8 @@ import os
 import uuid
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martkit.snapshots import publish as S
@@ -122,3 +124,38 @@ def test_file_count_is_kept_or_left_to_adaptive_sizing(spark, place):
     assert len(parts) == 7
     S.publish(df, name, root, run_id="20240101_1000", files=None)
     assert spark.table(name).count() == 200
+
+
+_ops = st.lists(st.one_of(st.tuples(st.just("publish"), st.integers(0, 9)),
+                          st.tuples(st.just("expire"), st.integers(1, 3))), min_size=1, max_size=6)
+
+
+@settings(max_examples=4, deadline=None)
+@given(_ops)
+def test_live_run_survives_any_sequence(spark, tmp_path_factory, ops):
+    root = str(tmp_path_factory.mktemp("seq") / "root")
+    name = f"t_{uuid.uuid4().hex[:8]}.tbl"
+    published, live = set(), None
+    for op, arg in ops:
+        if op == "publish":
+            run = f"202401{arg + 1:02d}_0000"
+            S.publish(_df(spark, [(arg, str(arg), "x")]), name, root, run_id=run, keep=None, overwrite=True)
+            published.add(run)
+            live = run
+        elif live is not None:
+            S.expire(spark, name, keep=arg)
+            published = set(sorted(published, reverse=True)[:arg]) | {live}
+    if live is None:
+        return
+    assert _rows(spark.table(name)) == [(int(live[6:8]) - 1, str(int(live[6:8]) - 1), "x")]
+    kept = sorted(r[0] for r in S.rows_per_run(spark, name).collect())
+    assert kept == sorted(published)
+    assert sorted(d.split("=", 1)[1] for d in os.listdir(root) if d.startswith("run_id=")) == sorted(published)
+
+
+def test_history_reads_prune_to_the_run(spark, place):
+    root, name, hist = place
+    S.publish(_df(spark, [(1, "1", "x")]), name, root, history=hist, run_id="20240101_0900")
+    S.publish(_df(spark, [(2, "2", "y")]), name, root, history=hist, run_id="20240101_1000")
+    plan = S.read_run(spark, name, "20240101_0900")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "20240101_0900" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
