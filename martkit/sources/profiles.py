@@ -188,7 +188,12 @@ def _json_type(schema: Column) -> Column:
 
 
 def _integral(schema: Column) -> Column:
-    return schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | schema.rlike(r"^DECIMAL\(\d+,0\)$")
+    """An integer literal that fits a bigint: what the layout's bigint fields accept.
+
+    '1.0' is stored as DECIMAL(1,0) and integers beyond the bigint range as DECIMAL(p,0); the
+    parser rejects both for a bigint field, so neither counts as integral here.
+    """
+    return schema.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def unknown_keys(objs: DataFrame, obj_col: str = "obj") -> DataFrame:

@@ -146,3 +146,11 @@ def test_label_with_a_python_function(spark):
     got = {r["p"]: r["b"] for r in df.select("p", label_with_function(
         F.col("p"), lambda p: "first" if "xxx" in p else None).alias("b")).collect()}
     assert got == {"a/xxx/b": "first", "a/other": None, None: None}
+
+
+def test_fraction_form_is_not_an_integer(spark):
+    lines = _lines(spark, ['{"random_bucket": 1.0}', '{"random_bucket": 7}', '{"random_bucket": 99999999999999999999}'])
+    recs = {r["line_id"]: r["random_bucket"] for r in P.parse_profile_lines(lines, keep=("line_id",)).collect()}
+    assert recs == {0: None, 1: 7, 2: None}
+    mism = sorted(tuple(r) for r in P.type_mismatches(P.json_objects(lines, keep=())).collect())
+    assert mism == [("random_bucket", "number"), ("random_bucket", "number")]
