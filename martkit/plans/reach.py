@@ -27,7 +27,7 @@ ALLOWED_PACKAGE_STATES = (2, 3, 4, 5)
 DEFAULT_LOOKBACK_DAYS = 380
 
 
-def _as_of_literal(as_of: dt.datetime | str):
+def as_of_literal(as_of: dt.datetime | str):
     """A local wall-clock literal of the same type as the order times (timestamp without zone)."""
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
@@ -65,7 +65,7 @@ def recent_emails(diner_order_agg: DataFrame, as_of: dt.datetime | str,
     aggregate, which also absorbs an email that holds a large share of all rows). With
     ``with_last_order`` the email's latest order time comes along as ``last_order_date``.
     """
-    cutoff = _as_of_literal(as_of) - F.make_dt_interval(F.lit(lookback_days))
+    cutoff = as_of_literal(as_of) - F.make_dt_interval(F.lit(lookback_days))
     recent = diner_order_agg.where(F.col("last_order_date_ct") >= cutoff)
     if with_last_order:
         return (recent.groupBy(F.col("diner_email").alias("email"))

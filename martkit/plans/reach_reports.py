@@ -192,7 +192,7 @@ def reach_by_lookback(spark: SparkSession, folder: str, as_of: str = REPORT_AS_O
     longest = max(lookbacks)
     diners = _diners(t, as_of, longest, with_last_order=True)
     matched = reach.matched_diners(_zones(t), diners).select("diner_id", "restaurant_id", "last_order_date")
-    as_of_lit = reach._as_of_literal(as_of)
+    as_of_lit = reach.as_of_literal(as_of)
     cutoffs = {days: as_of_lit - F.make_dt_interval(F.lit(days)) for days in lookbacks}
     pair_counts = [F.count(F.when(F.col("last_order_date") >= cutoffs[d], 1)).alias(f"p{d}") for d in lookbacks]
     level = (matched.groupingSets([["diner_id"], ["restaurant_id"], []], "diner_id", "restaurant_id")
