@@ -89,3 +89,99 @@ def test_inferred_scan_round_trip(spark, sf001):
     assert {"external_id", "email", "custom_attributes", "custom_events"} <= set(inferred.columns)
     pairs = Counter(r[0] for r in inferred.select(F.col("external_id").cast("string")).collect())
     assert pairs == Counter(r[0] for r in declared.select("external_id").collect())
+
+
+def _canonical(value) -> str:
+    """JSON text with sorted keys and integral numbers written alike (105 and 105.0 are one number)."""
+    def norm(v):
+        if isinstance(v, float) and v.is_integer():
+            return int(v)
+        if isinstance(v, list):
+            return [norm(x) for x in v]
+        if isinstance(v, dict):
+            return {k: norm(x) for k, x in v.items()}
+        return v
+    return json.dumps(norm(value), sort_keys=True)
+
+
+def _flexible_expected(lines):
+    """The flexible-ingest rules applied to each line with Python's JSON parser."""
+    import datetime as dt
+    import re
+
+    iso = re.compile(r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2}(?:\.\d+)?))?(Z|[+-]\d{2}:\d{2})?$")
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"), sort_keys=True)
+
+    def parse_ts(s):
+        m = iso.match(s) if s is not None else None
+        if m is None:
+            return None
+        date, time, zone = m.groups()
+        stamp = f"{date}T{time or '00:00:00'}"
+        try:
+            base = dt.datetime.fromisoformat(stamp[:26] if "." in stamp else stamp)
+        except ValueError:
+            return None
+        if zone and zone != "Z":
+            sign = 1 if zone[0] == "+" else -1
+            base -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+        return base
+
+    records = []
+    for line in lines:
+        if not line.strip():
+            continue
+        try:
+            value = json.loads(line)
+        except ValueError:
+            continue
+        if isinstance(value, dict):
+            records.append(value)
+        elif isinstance(value, list) and all(isinstance(e, dict) for e in value):
+            records.extend(value)
+    known = any(isinstance(r.get("custom_attributes"), dict) and "last_order_date" in r["custom_attributes"]
+                for r in records)
+    targets = ("external_id", "email", "zip_code", "last_order_date", "user_aliases", "data_json")
+    out = Counter()
+    for r in records:
+        ca = r.get("custom_attributes") if isinstance(r.get("custom_attributes"), dict) else {}
+        row = []
+        for name in ("external_id", "email", "zip_code"):
+            row.append(text(r[name]) if name in r else text(ca.get(name)))
+        if "last_order_date" in r:
+            row.append(parse_ts(text(r["last_order_date"])))
+        elif ca.get("last_order_date") is None:
+            row.append(dt.datetime(1970, 1, 1) if known else None)
+        else:
+            row.append(parse_ts(text(ca["last_order_date"])))
+        aliases = r.get("user_aliases")
+        member = lambda e, keys: None if not isinstance(e, dict) else {k: e.get(k) for k in keys}
+        row.append(_canonical([member(a, ("alias_label", "alias_name")) for a in aliases])
+                   if isinstance(aliases, list) and aliases else None)
+        doc = {k: v for k, v in r.items() if k not in targets + ("custom_attributes", "custom_events") and v is not None}
+        doc["custom_attributes"] = {k: v for k, v in ca.items() if k not in targets and v is not None}
+        events = r.get("custom_events")
+        if events is not None:
+            doc["custom_events"] = ([member(e, ("name", "first", "last")) for e in events]
+                                    if isinstance(events, list) else events)
+        row.append(_canonical(doc))
+        out[tuple(row)] += 1
+    return out
+
+
+def test_flexible_ingest_on_the_export(spark, sf001, odd):
+    from martkit.sources.tables import SourceTables
+    for folder in (sf001, odd):
+        lines = [r[0] for r in SourceTables(spark, folder).profile_lines.select("line").collect()]
+        expected = _flexible_expected(lines)
+        got = Counter()
+        for r in ingest_reports.flexible_ingest(spark, folder).collect():
+            ext, email, zipc = r["external_id"], r["email"], r["zip_code"]
+            aliases = None if r["user_aliases"] is None else _canonical(json.loads(r["user_aliases"]))
+            got[(ext, email, zipc, r["last_order_date"], aliases, _canonical(json.loads(r["data_json"])))] += 1
+        only_got, only_expected = got - expected, expected - got
+        assert not only_got and not only_expected, (list(only_got)[:2], list(only_expected)[:2])
