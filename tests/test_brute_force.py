@@ -185,3 +185,37 @@ def test_flexible_ingest_on_the_export(spark, sf001, odd):
             got[(ext, email, zipc, r["last_order_date"], aliases, _canonical(json.loads(r["data_json"])))] += 1
         only_got, only_expected = got - expected, expected - got
         assert not only_got and not only_expected, (list(only_got)[:2], list(only_expected)[:2])
+
+
+def test_reshape_events_on_the_export(spark, sf001, odd):
+    from martkit.sources.tables import SourceTables
+
+    def text(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"))
+
+    for folder in (sf001, odd):
+        expected = Counter()
+        for (line,) in SourceTables(spark, folder).profile_lines.select("line").collect():
+            if not line.strip():
+                continue
+            try:
+                value = json.loads(line)
+            except ValueError:
+                expected[(None, None)] += 1
+                continue
+            recs = [value] if isinstance(value, dict) else (
+                value if isinstance(value, list) and all(isinstance(e, dict) for e in value) else [{}])
+            for r in recs:
+                ev = r.get("custom_events")
+                events = None if not isinstance(ev, list) else tuple(
+                    (text(e.get("name")), text(e.get("first")), text(e.get("last"))) if isinstance(e, dict) else None
+                    for e in ev)
+                expected[(text(r.get("external_id")), events)] += 1
+        got = Counter()
+        for r in profile_reports.reshape_events(spark, folder).collect():
+            events = None if r["custom_events"] is None else tuple(
+                None if e is None else tuple(e) for e in r["custom_events"])
+            got[(r["external_id"], events)] += 1
+        assert got == expected, (list((got - expected).elements())[:2], list((expected - got).elements())[:2])
