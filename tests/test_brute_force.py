@@ -219,3 +219,59 @@ def test_reshape_events_on_the_export(spark, sf001, odd):
                 None if e is None else tuple(e) for e in r["custom_events"])
             got[(r["external_id"], events)] += 1
         assert got == expected, (list((got - expected).elements())[:2], list((expected - got).elements())[:2])
+
+
+def _coerce(value, dtype):
+    """A JSON value read with a declared type, as the layout parser reads it."""
+    from pyspark.sql import types as T
+    if value is None:
+        return None
+    if isinstance(dtype, T.StringType):
+        return value if isinstance(value, str) else json.dumps(value, separators=(",", ":"))
+    if isinstance(dtype, T.LongType):
+        ok = isinstance(value, int) and not isinstance(value, bool) and -2**63 <= value < 2**63
+        return value if ok else None
+    if isinstance(dtype, T.DoubleType):
+        return float(value) if isinstance(value, (int, float)) and not isinstance(value, bool) else None
+    if isinstance(dtype, T.BooleanType):
+        return value if isinstance(value, bool) else None
+    if isinstance(dtype, T.ArrayType):
+        return [_coerce(e, dtype.elementType) for e in value] if isinstance(value, list) else None
+    if isinstance(dtype, T.StructType):
+        return {f.name: _coerce(value.get(f.name), f.dataType) for f in dtype.fields} if isinstance(value, dict) else None
+    raise TypeError(dtype)
+
+
+def _without_nulls(value):
+    if isinstance(value, dict):
+        return {k: _without_nulls(v) for k, v in value.items() if v is not None}
+    if isinstance(value, list):
+        return [_without_nulls(v) for v in value]
+    return value
+
+
+def test_overflow_json_on_the_export(spark, sf001, odd):
+    from martkit.sources.tables import SourceTables
+    for folder in (sf001, odd):
+        expected = Counter()
+        for (line,) in SourceTables(spark, folder).profile_lines.select("line").collect():
+            if not line.strip():
+                continue
+            try:
+                value = json.loads(line)
+            except ValueError:
+                value = {}
+            recs = [value] if isinstance(value, dict) else (
+                value if isinstance(value, list) and all(isinstance(e, dict) for e in value) else [{}])
+            for raw in recs:
+                rec = _coerce(raw, P.PROFILE_LAYOUT)
+                ca = rec["custom_attributes"] or {}
+                doc = {k: v for k, v in rec.items() if k not in ("external_id", "email") and v is not None}
+                doc["custom_attributes"] = {k: v for k, v in ca.items() if k != "zip_code"}
+                if rec["custom_events"] is not None:
+                    doc["custom_events"] = [None if e is None else {k: e[k] for k in ("name", "first", "last")}
+                                            for e in rec["custom_events"]]
+                expected[(rec["external_id"], rec["email"], ca.get("zip_code"), _canonical(_without_nulls(doc)))] += 1
+        got = Counter((r["external_id"], r["email"], r["zip_code"], _canonical(_without_nulls(json.loads(r["data_json"]))))
+                      for r in profile_reports.overflow_json(spark, folder).collect())
+        assert got == expected, (list((got - expected).elements())[:1], list((expected - got).elements())[:1])
