@@ -115,3 +115,24 @@ def test_matches_brute_force_whatever_direction_start_and_cell(spark, case, cell
     assert got == expected
     per_variant = [{pid for pid, zid in got if zid == i} for i in range(len(variants))]
     assert per_variant[0] == per_variant[1] == per_variant[2]
+
+
+def test_zones_of_very_different_sizes_use_several_levels(spark):
+    from martkit.operators.spatial import grid_plan, prepare_zones
+    small = [(i, _wkt([[(i, 0), (i + 1, 0), (i + 1, 1), (i, 1), (i, 0)]])) for i in range(5)]
+    huge = [(100, _wkt([[(-200, -200), (200, -200), (0, 300), (-200, -200)]])),
+            (101, _wkt([[(-40, -40), (40, -40), (40, 40), (-40, 40), (-40, -40)], [(-5, -5), (5, -5), (5, 5), (-5, 5), (-5, -5)]]))]
+    zones = small + huge
+    z = spark.createDataFrame(zones, "zone_id long, wkt string")
+    _, levels = grid_plan(prepare_zones(z, "wkt"), None, 8)
+    assert len(levels) >= 2
+    points = [(j, x / 4, y / 4) for j, (x, y) in enumerate((a, b) for a in range(-900, 901, 97) for b in range(-900, 1300, 89))]
+    points += [(10_000 + i, i + 0.5, 0.5) for i in range(5)] + [(20_000, 0.0, 0.0), (20_001, 7.0, 7.0)]
+    got = _pairs(spark, zones, points)
+    expected = Counter()
+    for zid, wkt in zones:
+        for pid, x, y in points:
+            if _even_odd(_rings(wkt), x, y):
+                expected[(pid, zid)] += 1
+    assert got == expected
+    assert got[(20_001, 101)] == 1 and got[(20_000, 101)] == 0 and got[(10_002, 2)] == 1
