@@ -48,3 +48,11 @@ def test_missing_and_extra_columns(spark):
         conform(df, target, on_missing="null")
     out = conform(df, target, on_missing="null", on_extra="drop").collect()
     assert [tuple(r) for r in out] == [(1, None)]
+
+
+def test_strict_mode_fails_on_a_bad_value(spark):
+    df = spark.createDataFrame([(1, "1.5"), (2, "bad")], "id long, lat string")
+    target = T.StructType([T.StructField("id", T.LongType()), T.StructField("lat", T.DoubleType())])
+    assert [r["lat"] for r in conform(df, target).orderBy("id").collect()] == [1.5, None]
+    with pytest.raises(Exception):
+        conform(df, target, strict=True).collect()
