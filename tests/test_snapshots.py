@@ -159,3 +159,17 @@ def test_history_reads_prune_to_the_run(spark, place):
     S.publish(_df(spark, [(2, "2", "y")]), name, root, history=hist, run_id="20240101_1000")
     plan = S.read_run(spark, name, "20240101_0900")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "20240101_0900" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_profile_table_keeps_the_layout(spark, sf0001, tmp_path):
+    from martkit.snapshots import jobs
+    from martkit.sources import profiles as P
+    name = f"t_{uuid.uuid4().hex[:8]}.user_profile_stg"
+    view = jobs.profile_ingest(spark, sf0001, root=str(tmp_path / "stg"), name=name)
+    table = spark.table(name)
+    assert [f.name for f in table.schema.fields] == P.PROFILE_TABLE.fieldNames()
+    assert [f.dataType for f in table.schema.fields] == [f.dataType for f in P.PROFILE_TABLE.fields]
+    assert view.columns == ["external_id", "email", "created_at", "random_bucket", "total_revenue", "zip_code",
+                            "n_campaigns", "n_events", "brand"]
+    files = [f for f in os.listdir(tmp_path / "stg" / "run_id=20260101_0000") if f.endswith(".parquet")]
+    assert 0 < len(files) <= 200
