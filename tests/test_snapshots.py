@@ -173,3 +173,10 @@ def test_profile_table_keeps_the_layout(spark, sf0001, tmp_path):
                             "n_campaigns", "n_events", "brand"]
     files = [f for f in os.listdir(tmp_path / "stg" / "run_id=20260101_0000") if f.endswith(".parquet")]
     assert 0 < len(files) <= 200
+
+
+def test_jobs_can_run_twice_in_one_session(spark, sf0001):
+    from martkit.snapshots import jobs
+    first = jobs.snapshot_publish(spark, sf0001)
+    second = jobs.snapshot_publish(spark, sf0001)
+    assert first.count() == second.count() > 0
