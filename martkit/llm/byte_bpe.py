@@ -70,7 +70,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def with_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
-    """The documents with their token ids and count in the columns token_ids and n_tokens."""
+    """The documents with token_ids, n_tokens, and whether the ids decode to exactly the text (decodes)."""
     merges = load_ranks()
-    return (documents.withColumn("token_ids", encoded(F.col(text), merges))
-            .withColumn("n_tokens", F.size("token_ids").cast("long")))
+    found = documents.withColumn("token_ids", encoded(F.col(text), merges))
+    same = decoded(F.col("token_ids"), merges) == F.coalesce(F.col(text), F.lit("")).cast("binary")
+    return found.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "decodes": same})
