@@ -96,7 +96,8 @@ def _surroundings(text: Column, places: Column) -> Column:
         at = at + offsets[row]
         start, end = np.maximum(at - LEFT, offsets[row]), np.minimum(at + SPAN, offsets[row + 1])
         sizes = np.concatenate([[0], np.cumsum(end - start)])
-        joined = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(data[text_arrays.ragged(start, end - start)])])
+        parts = [data[text_arrays.ragged(start[a:a + 10_000], (end - start)[a:a + 10_000])].tobytes() for a in range(0, len(at), 10_000)]
+        joined = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(sizes.astype(np.int32)), pa.py_buffer(b"".join(parts))])
         inner = pa.StructArray.from_arrays([pa.array((at - start).astype(np.int32)), joined], names=["before", "bytes"])
         return pa.ListArray.from_arrays(pa.array(rows - rows[0], pa.int32()), inner)
     return cut(text, places)
