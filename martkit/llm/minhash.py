@@ -4,7 +4,7 @@ A text is the set of its runs of five words, each weighted by 1 + ln(occurrences
 sends a Poisson process of arrivals, at a rate of its weight, to random registers; a register keeps
 the shingle that arrives first. Two texts agree in a register with the probability Jaccard
 similarity of their weights, so equal bands of registers propose pairs, which are then verified
-exactly. A shingle's process ends as soon as it is later than every register of its text.
+exactly by the Jaccard similarity of their distinct shingles. A shingle's process ends as soon as it is later than every register of its text.
 """
 
 from __future__ import annotations
@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from martkit.llm import text_arrays
 from martkit.llm.components import connected_components, saved
+from martkit.llm.joins import small
 from martkit.sources.tables import read_table
 
 WORDS = 5
 #: 24 bands of 5 registers propose a pair of similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 24, 5
 BROADCAST_ROWS = 200_000
+#: Texts of a block when large groups are compared.
+BLOCK = 400
 
 
 @dataclass
@@ -95,62 +98,132 @@ def bands(text: Column) -> Column:
     return hashed(text)
 
 
-def weighted_shingles(text: Column) -> Column:
-    """A text's shingle hashes, ascending, and their weights, as two packed arrays."""
-    @F.arrow_udf("struct<hashes: binary, weights: binary>")
+def packed_shingles(text: Column) -> Column:
+    """A text's distinct shingle hashes, ascending, as the bytes of a 64-bit array."""
+    @F.arrow_udf("binary")
     def packed(values: pa.Array) -> pa.Array:
-        hashes, weights = [], []
+        hashes = []
         for data, offsets in text_arrays.blocks(values):
             own = shingles(data, offsets)
-            for a, b in zip(own.bounds[:-1], own.bounds[1:], strict=True):
-                hashes.append(own.hashes[a:b].tobytes())
-                weights.append(own.weights[a:b].astype(np.float32).tobytes())
-        return pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(weights, pa.binary())],
-                                          names=["hashes", "weights"])
+            hashes += [own.hashes[a:b].tobytes() for a, b in zip(own.bounds[:-1], own.bounds[1:], strict=True)]
+        return pa.array(hashes, pa.binary())
     return packed(text)
 
 
-def probability_jaccard(a: np.ndarray, x: np.ndarray, b: np.ndarray, y: np.ndarray) -> float:
-    """Exact similarity of two weighted sets: sum over common i of 1 / sum over j of max(x_j / x_i, y_j / y_i)."""
-    common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    if not len(common):
-        return 0.0
-    left, right = x[i].astype(float), y[j].astype(float)
-    order = np.argsort(left / right)
-    left, right = left[order], right[order]
-    above = np.cumsum(left[::-1])[::-1]  # where the left side's ratio is at least this one's
-    below = np.cumsum(right) - right + (y.sum(dtype=float) - right.sum())
-    return float((1 / ((above + x.sum(dtype=float) - left.sum()) / left + below / right)).sum())
-
-
 def similarity(left: Column, right: Column) -> Column:
-    """Probability Jaccard similarity of two packed shingle columns."""
+    """Jaccard similarity of two packed sets of shingles."""
     @F.arrow_udf("double")
-    def compared(a: pa.Array, x: pa.Array, b: pa.Array, y: pa.Array) -> pa.Array:
-        read = lambda value, kind: np.frombuffer(value.as_buffer(), kind)
-        return pa.array([probability_jaccard(read(p, np.uint64), read(q, np.float32), read(r, np.uint64), read(s, np.float32))
-                         for p, q, r, s in zip(a, x, b, y, strict=True)], pa.float64())
-    return compared(left["hashes"], left["weights"], right["hashes"], right["weights"])
+    def compared(a: pa.Array, b: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(a, b, strict=True):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(both / max(1, len(x) + len(y) - both))
+        return pa.array(found, pa.float64())
+    return compared(left, right)
+
+
+def similar(sets: list[np.ndarray], least: float) -> np.ndarray:
+    """Which of the sets, pair by pair, have a Jaccard similarity of ``least`` or more, as a matrix."""
+    size = np.array([len(x) for x in sets])
+    row, (_, column, times) = np.repeat(np.arange(len(sets)), size), np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[column] > 1  # a hash in one set only adds to no intersection
+    place = np.cumsum(times > 1) - 1
+    row, column = row[shared], place[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[a:b], column[a:b] - low] = 1
+        both += part @ part.T
+    return both >= least * (size[:, None] + size[None, :] - both) - 1e-3
+
+
+def _packed(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of each text whose digest is in ``nodes``, one row a digest."""
+    few = small(nodes, nodes.count(), BROADCAST_ROWS)  # 16 bytes each
+    used = texts.join(few, "node", "left_semi").dropDuplicates(["node"])
+    return saved(used.select("node", packed_shingles(F.col("text")).alias("own")))
+
+
+def _verified(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """The pairs (a, b) of text digests whose similarity is ``least`` or more."""
+    both = (pairs.join(packed.select(F.col("node").alias("a"), F.col("own").alias("left")), "a")
+            .join(packed.select(F.col("node").alias("b"), F.col("own").alias("right")), "b"))
+    return saved(both.where(similarity(F.col("left"), F.col("right")) >= least).select("a", "b"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) of text digests whose similarity is ``least`` or more."""
-    needed = saved(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    few = needed.count() <= BROADCAST_ROWS  # 16 bytes each
-    used = texts.join(F.broadcast(needed) if few else needed, "node", "left_semi").dropDuplicates(["node"])
-    used = saved(used.select("node", weighted_shingles(F.col("text")).alias("own")))
-    both = (pairs.join(used.select(F.col("node").alias("a"), F.col("own").alias("left")), "a")
-            .join(used.select(F.col("node").alias("b"), F.col("own").alias("right")), "b"))
-    return both.where(similarity(F.col("left"), F.col("right")) >= least).select("a", "b")
+def _across_groups(placed: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """Ties (a, b) that connect all similar texts among those whose buckets (bucket, node, component) hang together.
+
+    Such texts are compared as blocks: each pair of blocks is one task of bounded size, which
+    returns a tie or two for each text rather than all similar pairs.
+    """
+    first = placed.groupBy("bucket").agg(F.min("node").alias("a"))
+    joint = saved(connected_components(placed.join(first, "bucket").select("a", F.col("node").alias("b")).distinct())
+                  .withColumnRenamed("component", "joint"))
+    sizes = joint.groupBy("joint").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (joint.join(sizes, "joint").join(packed, "node")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+             .withColumn("part", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("joint"), F.lit(512))).otherwise(F.xxhash64("joint", "low", "high"))))
+
+    def compared(group: pa.Table) -> pa.Table:
+        joints, low, high, nodes, own = (group[x].to_pylist() for x in ("joint", "low", "high", "node", "own"))
+        left, right, together = [], [], {}
+        for i in range(len(nodes)):
+            together.setdefault((joints[i], low[i], high[i]), []).append(i)
+        for members in together.values():
+            links = similar([np.frombuffer(own[i], np.uint64) for i in members], least)
+            np.fill_diagonal(links, True)
+            lowest = links.argmax(axis=1)  # the first similar text
+            for _ in range(4):  # a few steps save work; the rest is left to the components
+                further = np.where(links, lowest[None, :], len(members)).min(axis=1)
+                lowest = np.minimum(lowest, further)
+            left += [nodes[i] for i in members]
+            right += [nodes[members[k]] for k in lowest]
+        return pa.table({"a": pa.array(left, pa.binary()), "b": pa.array(right, pa.binary())})
+
+    return saved(dealt.select("part", "joint", "low", "high", "node", "own").groupBy("part")
+                 .applyInArrow(compared, "a binary, b binary").where("a <> b").distinct())
+
+
+def _linked(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
+    """Pairs of similar texts that connect all texts (bucket, node) which similar texts of one bucket connect.
+
+    In each round the texts of a bucket are compared with one of them, unless they are in its group
+    already, so a large group of near copies takes a few comparisons a text. Once rounds no longer
+    settle much, the buckets that still hold several groups are compared in full.
+    """
+    links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
+    placed, turn, before = buckets.withColumn("component", F.col("node")), 0, float("inf")
+    while True:
+        sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("own"))
+        open_ = (sizes.groupBy("bucket").agg(F.sum("own").alias("all"), F.sum(F.col("own") * F.col("own")).alias("within"))
+                 .where("all * all > within"))
+        open_ = saved(open_.withColumn("pairs", (F.col("all") * F.col("all") - F.col("within")) / 2))
+        pairs = open_.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+        if not pairs:
+            return links
+        placed = saved(placed.join(open_.select("bucket"), "bucket", "left_semi"))
+        if pairs > before / 2:
+            return links.union(_across_groups(placed, packed, least))
+        first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("b"), F.col("component").alias("other")))
+        asked = placed.join(placed.groupBy("bucket").agg(first.alias("lead")).select("bucket", "lead.b", "lead.other"), "bucket").where("component <> other")
+        asked = saved(asked.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
+        links, turn, before = links.union(_verified(asked, packed, least)), turn + 1, pairs
+        placed = (placed.select("bucket", "node").join(saved(connected_components(links)), "node", "left")
+                  .select("bucket", "node", F.coalesce("component", "node").alias("component")))
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """One row per document with its class of equal texts and its group of near-duplicates.
 
-    Equal texts form one class, whose links are computed once. In each bucket of equal bands all
-    texts are compared with the first; then only texts of buckets that still hold several groups
-    are compared across those groups. So a large group of near copies costs one comparison a text,
-    and yet no proposed link between groups is left out. Texts without words (null, empty, only
+    Equal texts form one class, whose links are computed once. Every two texts of a bucket of equal
+    bands end in one group if they are similar, though few of them are compared. Texts without words (null, empty, only
     signs) are never duplicates. Repeated rows are copies of each other.
 
     Columns: the key, class_id (smallest key of the equal texts), group_id (smallest key of the
@@ -162,19 +235,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     classes = saved(worded.groupBy("node").agg(F.min("key").alias("class_id"), F.first("bands").alias("bands")))
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead <> last")
-    buckets = saved(buckets.join(shared.select("bucket", "lead"), "bucket"))
-    tested = saved(buckets.where("node <> lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
-    links = saved(_verified(tested, texts.select("node", "text"), least))
-
-    groups = saved(connected_components(links))
-    placed = buckets.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_ = saved(placed.join(split.select("bucket"), "bucket", "left_semi"))
-    other = open_.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-    across = (open_.join(other, "bucket").where("component < other")
-              .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-              .join(tested, ["a", "b"], "left_anti"))
-    links = links.union(_verified(saved(across), texts.select("node", "text"), least))
+    buckets = saved(buckets.join(shared.select("bucket"), "bucket", "left_semi"))
+    packed = _packed(saved(buckets.select("node").distinct()), texts.select("node", "text"))
+    links = _linked(buckets, packed, least)
 
     groups = connected_components(links)
     known = saved(classes.join(groups, "node", "left").select("node", "class_id", F.coalesce("component", "node").alias("component")))
