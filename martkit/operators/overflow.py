@@ -54,15 +54,6 @@ def _typed(text: Column, target: T.DataType) -> Column:
     return text.try_cast(target)
 
 
-def batch_attribute_names(objects: DataFrame, names: list[str], obj_col: str = "obj") -> set[str]:
-    """Which of ``names`` occur as a ``custom_attributes`` member in at least one record.
-
-    Each name is an existence test, which stops at the first record that has it.
-    """
-    attrs = _as_map(_as_map(F.col(obj_col)).getItem(ATTRIBUTES))
-    return {n for n in names if not objects.where(F.map_contains_key(attrs, n)).isEmpty()}
-
-
 def _member_struct(v: Column, members: tuple[str, ...]) -> Column:
     """An object of exactly ``members`` (missing ones as null); NULL for a JSON null element."""
     m = _as_map(v)
@@ -71,20 +62,16 @@ def _member_struct(v: Column, members: tuple[str, ...]) -> Column:
 
 
 def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj",
-                  overflow: str | None = "data_json", known_attributes: set[str] | None = None) -> DataFrame:
+                  overflow: str | None = "data_json") -> DataFrame:
     """Map VARIANT records (one JSON object per row in ``obj_col``) onto ``target``.
 
-    ``known_attributes`` is the set of attribute names the batch holds; it is computed from the
-    batch when not given. Columns come out in the target's order and types. The record is turned
+    A promoted timestamp that is null or absent becomes the epoch. Columns come out in the target's order and types. The record is turned
     into a map once, and each value's text once, in staged projections, so no conversion is
     repeated for every column that uses it.
     """
     names = target.fieldNames()
     if overflow is not None and overflow not in names:
         raise ValueError(f"the target has no overflow column {overflow!r}; pass overflow=None to drop leftovers")
-    if known_attributes is None:
-        stamped = [f.name for f in target.fields if isinstance(f.dataType, T.TimestampType)]
-        known_attributes = batch_attribute_names(objects, stamped, obj_col)
     mapped = [n for n in names if n != overflow]
     plain = [f for f in target.fields if f.name not in (overflow, ALIASES)]
 
@@ -102,7 +89,7 @@ def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj"
     for f in plain:
         name, dtype = f.name, f.dataType
         promoted_text = F.col(f"_attr_{name}")
-        if isinstance(dtype, T.TimestampType) and name in known_attributes:
+        if isinstance(dtype, T.TimestampType):
             promoted = parse_iso_or_epoch(promoted_text)
         else:
             promoted = _typed(promoted_text, dtype)

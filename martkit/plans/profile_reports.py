@@ -44,9 +44,7 @@ def json_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
     The layout is the merge of every record's shape, computed by a distributed aggregate whose
     result is one short type string; the records are then parsed with it.
     """
-    lines = _lines(spark, folder)
-    layout = P.infer_layout(lines)
-    return P.parse_profile_lines(lines, layout=layout)
+    return P.parse_inferred(_lines(spark, folder))
 
 
 def label_by_source_path(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,6 +53,12 @@ def publish_profiles(lines: DataFrame, name: str, root: str, run_id: str | None
                      overwrite=overwrite, schema=P.PROFILE_TABLE)
 
 
+def publish_profile_files(spark: SparkSession, paths: str | list[str], name: str, root: str, run_id: str | None = None,
+                          overwrite: bool = False, keep: int = PROFILE_KEEP, files: int = PROFILE_FILES) -> str:
+    """Parse, label and publish export files (JSON Lines) as a run of the profile staging table."""
+    return publish_profiles(P.read_profile_lines(spark, paths), name, root, run_id, overwrite, keep, files)
+
+
 def profile_ingest(spark: SparkSession, folder: str, run_id: str = REPORT_RUN_ID,
                    root: str | None = None, name: str | None = None) -> DataFrame:
     """Ingest the whole export as one run of the profile staging table; the live table's view."""
@@ -104,18 +110,15 @@ def replay_profile_exports(lines: DataFrame, name: str, root: str, history: str,
                            keep: int = DEFAULT_KEEP) -> list[str]:
     """Publish each export date of the profile lines as its own run ``YYYYMMDD_0000``, oldest first.
 
-    The end state equals publishing the dates one at a time with retention ``keep``; the runs are
-    written together by :func:`martkit.snapshots.publish.publish_runs`, which skips the dates that
-    retention would drop right away, and only the kept dates' lines are parsed. The list of dates
-    is an aggregate over the path column alone (one value per export date).
+    Every date is parsed and published; retention then removes all but the ``keep`` newest runs. The
+    runs are written together by :func:`martkit.snapshots.publish.publish_runs`. The list of dates is
+    an aggregate over the path column alone (one value per export date).
     """
     date_text = F.regexp_extract(F.col("source_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1)
     dated = lines.withColumn("_date", date_text).where(F.col("_date") != "")
     dates = sorted(r["_date"] for r in dated.select("_date").distinct().collect())
     run_of = {d: d.replace("-", "") + "_0000" for d in dates}
-    kept_dates = dates[-keep:]
-    rows = P.with_brand(P.parse_profile_lines(dated.where(F.col("_date").isin(kept_dates)),
-                                              keep=("source_path", "_date")))
+    rows = P.with_brand(P.parse_profile_lines(dated, keep=("source_path", "_date")))
     rows = rows.withColumn("_run", F.concat(F.regexp_replace("_date", "-", ""), F.lit("_0000")))
     table_rows = rows.select(*P.PROFILE_TABLE.fieldNames(), "_run")
     return S.publish_runs(table_rows, name, root, [run_of[d] for d in dates], run_column="_run",
@@ -139,12 +142,17 @@ def upsert_current(updates: DataFrame, name: str, root: str, key: str = "externa
 
     The current table and the updates are reduced together with a partial ``max_by`` aggregate
     and the result is published as a new run, so readers switch to the merged table in one step.
+    ``record_pos`` only orders records of one line within the updates and isn't stored; on equal
+    terms an update wins over the current record.
     """
     spark = updates.sparkSession
-    current = spark.table(name) if S.describe(spark, name) is not None else None
-    merged_input = updates if current is None else current.unionByName(updates.select(*current.columns))
-    merged = P.latest_per_key(merged_input, key, order)
-    return S.publish(merged.select(*merged_input.columns), name, root, run_id=run_id, keep=DEFAULT_KEEP,
+    merged = P.latest_per_key(updates, key, order).drop("record_pos")
+    if S.describe(spark, name) is not None:
+        stored = [c for c in order if c != "record_pos"]
+        both = spark.table(name).withColumn("_new", F.lit(0)).unionByName(merged.withColumn("_new", F.lit(1)))
+        checkpoint_root(spark)
+        merged = P.latest_per_key(both, key, (*stored, "_new")).drop("_new").checkpoint()  # it reads the table it replaces
+    return S.publish(merged, name, root, run_id=run_id, keep=DEFAULT_KEEP,
                      overwrite=True)
 
 

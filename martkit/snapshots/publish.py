@@ -37,6 +37,11 @@ PROP_ROOT = "martkit.root"
 PROP_PARTITIONS = "martkit.partition_by"
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Run folders written by this process: the only ones that retention deletes from storage.
+_made: set[str] = set()
+
+
 class RunExistsError(RuntimeError):
     """The run id has been published before and overwriting was not allowed."""
 
@@ -153,6 +158,8 @@ def _run_exists(spark: SparkSession, vt: VersionedTable, run_id: str) -> bool:
 def _insert_run(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id: str) -> None:
     view = f"_martkit_publish_{uuid.uuid4().hex}"
     df.createOrReplaceTempView(view)
+    mode = spark.conf.get(OVERWRITE_MODE, None)
+    spark.conf.set(OVERWRITE_MODE, "static")  # all partitions of the run are replaced, also those without new rows
     try:
         columns = table_columns(spark, vt)
         data_cols = [f.name for f in columns.fields if f.name not in vt.partition_by]
@@ -160,21 +167,25 @@ def _insert_run(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id:
         spec = ", ".join([f"`{RUN_COLUMN}` = {_sql_string(run_id)}"] + [f"`{c}`" for c in vt.partition_by])
         spark.sql(f"INSERT OVERWRITE TABLE {_quote_name(vt.runs_table)} PARTITION ({spec}) "
                   f"SELECT {select} FROM `{view}`")
+        _made.add(f"{vt.root}/{RUN_COLUMN}={run_id}")
     finally:
+        if mode is None:
+            spark.conf.unset(OVERWRITE_MODE)
+        else:
+            spark.conf.set(OVERWRITE_MODE, mode)
         spark.catalog.dropTempView(view)
 
 
 def _shape(df: DataFrame, vt: VersionedTable, files: int | None) -> DataFrame:
     """Fix the file layout of a run: a set file count, or adaptive sizing by rebalancing.
 
-    A set count hash-partitions on the row's content: that spreads rows evenly and is
-    deterministic when a task is retried, without the full sort a round-robin split needs.
+    A set count deals the rows out in turn, so every file gets its share, whatever the columns hold.
     """
     if vt.partition_by:
         return df.hint("rebalance", *vt.partition_by)
     if not files:
         return df.hint("rebalance")
-    return df.repartition(files, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    return df.repartition(files)
 
 
 def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
@@ -210,11 +221,10 @@ def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
         shaped.write.parquet(staged)
         cols = ", ".join(f"`{f.name}`" for f in table_columns(spark, vt).fields)
         _switch_live(spark, vt, run_id, f"SELECT {cols} FROM parquet.`{staged}`")
-        try:
-            _insert_run(spark, vt, _shape(spark.read.parquet(staged), vt, files), run_id)
-            _switch_live(spark, vt, run_id)
-        finally:
-            storage.delete_folder(spark, staged)
+        # if rewriting the run fails, the live name goes on showing the staged files, which stay
+        _insert_run(spark, vt, _shape(spark.read.parquet(staged), vt, files), run_id)
+        _switch_live(spark, vt, run_id)
+        storage.delete_folder(spark, staged)
     else:
         _insert_run(spark, vt, shaped, run_id)
         _switch_live(spark, vt, run_id)
@@ -231,9 +241,9 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
 
     ``df`` carries each row's run id in ``run_column``. The end state equals publishing the runs
     one by one with retention ``keep``: the live name shows the largest new run, and only the
-    ``keep`` newest runs (plus the live one) remain. A run that retention would remove straight away
-    is never written. All kept runs are written by one dynamic-partition insert, so the cost is one
-    pass over the input instead of one job per run. Returns the run ids written.
+    ``keep`` newest runs (plus the live one) remain. All new runs are appended by one
+    dynamic-partition insert, so the cost is one pass over the input instead of one job per run, and
+    earlier runs aren't touched. Runs that exist are published again one by one. Returns the run ids.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
@@ -255,39 +265,38 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
     if repeated and not overwrite:
         raise RunExistsError(f"runs {repeated} of {name} exist; pass overwrite=True to replace them")
     live = new_ids[-1]
-    kept = set(sorted(existing | set(new_ids), reverse=True)[:keep]) | {live}
-    to_write = [r for r in new_ids if r in kept]
+    for run_id in repeated:
+        publish(df.where(F.col(run_column) == run_id).drop(run_column), name, root, history=history, partition_by=partition_by,
+                run_id=run_id, keep=None, overwrite=True, schema=schema, on_extra=on_extra, on_missing=on_missing)
 
     columns = table_columns(spark, vt)
     rows = conform(df.withColumnRenamed(run_column, "_run"),
                    T.StructType(list(columns.fields) + [T.StructField("_run", T.StringType())]),
                    on_extra=on_extra, on_missing=on_missing)
-    rows = rows.where(F.col("_run").isin(to_write))
+    rows = rows.where(F.col("_run").isin([r for r in new_ids if r not in repeated]))
     data_cols = [f.name for f in columns.fields if f.name not in vt.partition_by]
     ordered = rows.select(*[F.col(c) for c in data_cols], F.col("_run").alias(RUN_COLUMN),
                           *[F.col(c) for c in vt.partition_by])
     shaped = ordered.hint("rebalance", RUN_COLUMN, *vt.partition_by)
-    shaped.write.option("partitionOverwriteMode", "dynamic").insertInto(vt.runs_table, overwrite=True)
+    shaped.write.insertInto(vt.runs_table)
+    _made.update(f"{root}/{RUN_COLUMN}={r}" for r in new_ids)
     _switch_live(spark, vt, live)
     expire(spark, name, keep)
-    return to_write
+    return new_ids
 
 
 def run_ids(spark: SparkSession, vt: VersionedTable) -> list[str]:
-    """Valid run ids known to the catalog or present as run folders under the root."""
+    """Valid run ids that the catalog knows; folders of runs that were never finished don't count."""
     ids = {spec[0][1] for spec in _partition_specs(spark, vt.runs_table) if spec and spec[0][0] == RUN_COLUMN}
-    for folder in storage.child_folders(spark, vt.root):
-        key, _, value = folder.partition("=")
-        if key == RUN_COLUMN:
-            ids.add(value)
     return sorted(i for i in ids if RUN_ID_PATTERN.match(i))
 
 
 def expire(spark: SparkSession, name: str, keep: int, dry_run: bool = False) -> list[str]:
     """Remove all but the ``keep`` newest runs (by descending id text) of a versioned table.
 
-    The live run always survives. Expired runs lose their catalog partitions and their
-    ``<root>/run_id=<id>`` folder; nothing else under the root is touched. Returns the removed ids.
+    The live run always survives. Expired runs lose their catalog partitions. Their folder
+    ``<root>/run_id=<id>`` is deleted if this process wrote it; folders of earlier processes are left
+    to the storage's own lifecycle rules. Returns the removed ids.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
@@ -300,12 +309,13 @@ def expire(spark: SparkSession, name: str, keep: int, dry_run: bool = False) ->
     if dry_run:
         return expired
     specs = _partition_specs(spark, vt.runs_table)
-    for rid in expired:
-        for spec in specs:
-            if spec[0] == (RUN_COLUMN, rid):
-                spec_sql = ", ".join(f"`{k}` = {_sql_string(v)}" for k, v in spec)
-                spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} DROP IF EXISTS PARTITION ({spec_sql})")
-        storage.delete_folder(spark, f"{vt.root}/{RUN_COLUMN}={rid}")
+    gone = ["PARTITION (" + ", ".join(f"`{k}` = {_sql_string(v)}" for k, v in spec) + ")"
+            for spec in specs if spec[0][0] == RUN_COLUMN and spec[0][1] in expired]
+    for at in range(0, len(gone), 500):
+        spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} DROP IF EXISTS {', '.join(gone[at:at + 500])}")
+    for folder in {f"{vt.root}/{RUN_COLUMN}={rid}" for rid in expired} & _made:
+        storage.delete_folder(spark, folder)
+        _made.discard(folder)
     return expired
 
 

@@ -84,6 +84,20 @@ PROFILE_FIELDS: list[str] = PROFILE_LAYOUT.fieldNames()
 PROFILE_TABLE: T.StructType = T.StructType(list(PROFILE_LAYOUT.fields) + [T.StructField("brand", T.StringType())])
 
 
+def _first_char(line: Column) -> Column:
+    return F.substring(F.regexp_replace(line, r"^\s+", ""), 1, 1)
+
+
+def is_json_container(line: Column) -> Column:
+    """Whether a line is exactly one JSON object or array, with no text after it.
+
+    Put between brackets, such a line reads as a list of one element. Repeated keys are allowed.
+    """
+    one = F.size(F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>")) == 1
+    ends = F.concat(_first_char(line), F.substring(F.regexp_replace(line, r"\s+$", ""), -1, 1))
+    return F.coalesce(one & ends.isin("{}", "[]"), F.lit(False))
+
+
 def _record_candidates(line: Column, layout: T.StructType | str) -> Column:
     """array<layout> of the records a line holds (empty for a blank line).
 
@@ -94,8 +108,8 @@ def _record_candidates(line: Column, layout: T.StructType | str) -> Column:
     as_object = F.from_json(line, layout)
     nothing = F.from_json(F.lit("{}"), layout)
     return (F.when(is_blank(line), F.array())
-            .when(F.try_parse_json(line).isNull(), F.array(nothing))
-            .when(F.ltrim(line).startswith("["), F.coalesce(as_array, F.array(as_object)))
+            .when(~is_json_container(line), F.array(nothing))
+            .when(_first_char(line) == "[", F.coalesce(as_array, F.array(as_object)))
             .otherwise(F.array(as_object)))
 
 
@@ -113,10 +127,6 @@ def parse_profile_lines(lines: DataFrame, line_col: str = "line", keep: tuple[st
     return lines.select(*keep, F.explode(rec).alias("_r")).select(*keep, "_r.*")
 
 
-def _first_char(line: Column) -> Column:
-    return F.substring(F.ltrim(F.regexp_replace(line, r"^\s+", "")), 1, 1)
-
-
 def _is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT<")
 
@@ -127,13 +137,13 @@ def json_shape(line: Column) -> Column:
     A line is corrupt when it is not blank and is not a JSON object or an array of JSON objects.
     Valid JSON starting with '{' is an object, so only array lines have their elements inspected.
     """
-    parsed = F.try_parse_json(line)
-    first = _first_char(line)
+    elements = F.from_json(line, "array<string>")
+    objects = F.coalesce(F.forall(F.try_variant_get(F.try_parse_json(line), "$", "array<variant>"), _is_object),
+                         F.forall(elements, lambda e: e.startswith("{")), F.lit(False))  # repeated keys have no variant
     return (F.when(is_blank(line), F.lit("blank"))
-            .when(parsed.isNull(), F.lit("corrupt"))
-            .when(first == "{", F.lit("object"))
-            .when((first == "[") & F.forall(F.variant_get(parsed, "$", "array<variant>"), _is_object),
-                  F.lit("object_array"))
+            .when(~is_json_container(line), F.lit("corrupt"))
+            .when(_first_char(line) == "{", F.lit("object"))
+            .when(objects, F.lit("object_array"))
             .otherwise(F.lit("corrupt")))
 
 
@@ -258,6 +268,44 @@ def infer_layout(lines: DataFrame, line_col: str = "line") -> str:
     return re.sub(r"\b(VOID|VARIANT)\b", "STRING", ddl)
 
 
+def distinct_names(kind: T.DataType) -> T.DataType:
+    """The type with struct members renamed so that no two of a struct differ only in case.
+
+    The first keeps its name; later ones get the first free suffix ``_2``, ``_3``, ...
+    """
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(distinct_names(kind.elementType))
+    if not isinstance(kind, T.StructType):
+        return kind
+    taken, fields = {f.name.lower() for f in kind.fields}, []
+    seen: set[str] = set()
+    for field in kind.fields:
+        name, number = field.name, 2
+        while name.lower() in seen or (name != field.name and name.lower() in taken):
+            name, number = f"{field.name}_{number}", number + 1
+        seen.add(name.lower())
+        fields.append(T.StructField(name, distinct_names(field.dataType)))
+    return T.StructType(fields)
+
+
+def parse_inferred(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """Records of the lines in the layout inferred from all of them; no key is lost.
+
+    Keys that differ only in case become separate columns (see :func:`distinct_names`), so the
+    result can be selected from and written.
+    """
+    layout = infer_layout(lines, line_col)
+    parsed = lines.select(*keep, F.explode(_record_candidates(F.col(line_col), layout)).alias("_r"))
+    return parsed.withColumn("_r", F.col("_r").cast(distinct_names(parsed.schema["_r"].dataType))).select(*keep, "_r.*")
+
+
+def read_profile_lines(spark, paths: str | list[str], path_column: str = "source_path", recursive: bool = True) -> DataFrame:
+    """The lines of export files, with each line's file URI (decoded) in ``path_column``."""
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
+    text = reader.text(paths if isinstance(paths, list) else [paths])
+    return text.select(F.col("value").alias("line"), F.url_decode(F.col("_metadata.file_path")).alias(path_column))
+
+
 def with_export_date(records: DataFrame, path_col: str = "source_path") -> DataFrame:
     """Add ``dt``, the date of the export's ``dt=YYYY-MM-DD`` folder in the source path."""
     text = F.regexp_extract(F.col(path_col), r"dt=(\d{4}-\d{2}-\d{2})", 1)
@@ -286,8 +334,4 @@ def read_profile_files(spark, paths: str | list[str], layout: T.StructType | str
     ``profile_lines`` table give the same records. ``path_column`` holds each record's file URI
     (decoded), taken from the scan's file metadata.
     """
-    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
-    text = reader.text(paths if isinstance(paths, list) else [paths])
-    lines = text.select(F.col("value").alias("line"),
-                        F.url_decode(F.col("_metadata.file_path")).alias(path_column))
-    return parse_profile_lines(lines, keep=(path_column,), layout=layout)
+    return parse_profile_lines(read_profile_lines(spark, paths, path_column, recursive), keep=(path_column,), layout=layout)

@@ -143,8 +143,7 @@ def _flexible_expected(lines):
             records.append(value)
         elif isinstance(value, list) and all(isinstance(e, dict) for e in value):
             records.extend(value)
-    known = any(isinstance(r.get("custom_attributes"), dict) and "last_order_date" in r["custom_attributes"]
-                for r in records)
+    known = True  # a missing date is the epoch in every batch
     targets = ("external_id", "email", "zip_code", "last_order_date", "user_aliases", "data_json")
     out = Counter()
     for r in records:

@@ -63,9 +63,9 @@ def test_aliases_go_to_overflow_without_a_column(spark):
     assert "user_aliases" not in json.loads(got["2"]["data_json"])
 
 
-def test_unknown_attribute_stays_null_not_epoch(spark):
+def test_missing_date_is_the_epoch_in_any_batch(spark):
     got = _fit(spark, ['{"external_id":"9","custom_attributes":{"zip_code":"1"}}'])
-    assert got["9"]["last_order_date"] is None
+    assert got["9"]["last_order_date"] == dt.datetime(1970, 1, 1)
 
 
 def test_top_level_wins_even_when_null_and_structs_keep_names(spark):

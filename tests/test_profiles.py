@@ -154,3 +154,20 @@ def test_fraction_form_is_not_an_integer(spark):
     assert recs == {0: None, 1: 7, 2: None}
     mism = sorted(tuple(r) for r in P.type_mismatches(P.json_objects(lines, keep=())).collect())
     assert mism == [("random_bucket", "number"), ("random_bucket", "number")]
+
+
+def test_odd_lines_are_judged_alike_by_parsing_and_audit(spark):
+    lines = ['{"email":"a","email":"b"}', '\t[{"email":"a"},{"email":"b"}]', '{"email":"a"} junk', '{"email":"a"},{"email":"b"}',
+             '{"email":"a"}]', '[1]', '  ']  # made up for the test
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
+    shapes = [r[0] for r in df.orderBy("i").select(P.json_shape(F.col("line"))).collect()]
+    assert shapes == ["object", "object_array", "corrupt", "corrupt", "corrupt", "corrupt", "blank"]
+    records = P.parse_profile_lines(df, keep=("i",)).groupBy("i").agg(F.sort_array(F.collect_list("email"))).orderBy("i").collect()
+    assert [r[1] for r in records][1:5] == [["a", "b"], [], [], []] and len(records[0][1]) == 1
+
+
+def test_inferred_records_keep_keys_that_differ_in_case(spark, tmp_path):
+    df = spark.createDataFrame([('{"email":"a","Email":"b","x":{"k":"1","K":"2"}}',)], "line string")
+    P.parse_inferred(df, keep=()).write.parquet(str(tmp_path / "out"))
+    row = spark.read.parquet(str(tmp_path / "out")).first().asDict(recursive=True)
+    assert sorted([*row["x"].values()]) == ["1", "2"] and {v for k, v in row.items() if k != "x"} == {"a", "b"}

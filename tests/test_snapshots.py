@@ -51,7 +51,7 @@ def test_partitioned_runs_replace_the_live_view(spark, place):
     assert spark.table(name).where(F.col("brand") == "x").count() == 0
     assert spark.table(hist).where(F.col("run_id") == "20240101_0900").count() == 2
     plan = spark.table(name).where(F.col("brand") == "y")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "brand" in plan
+    assert "PartitionFilters: [" in plan and "brand" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 
 
 def test_empty_input_keeps_schema(spark, place):
@@ -161,18 +161,18 @@ def test_history_reads_prune_to_the_run(spark, place):
     assert "PartitionFilters: [" in plan and "20240101_0900" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
 
 
-def test_profile_table_keeps_the_layout(spark, sf0001, tmp_path):
+def test_profile_table_keeps_the_layout(spark, sf001, tmp_path):
     from martkit.snapshots import jobs
     from martkit.sources import profiles as P
     name = f"t_{uuid.uuid4().hex[:8]}.user_profile_stg"
-    view = jobs.profile_ingest(spark, sf0001, root=str(tmp_path / "stg"), name=name)
+    view = jobs.profile_ingest(spark, sf001, root=str(tmp_path / "stg"), name=name)
     table = spark.table(name)
     assert [f.name for f in table.schema.fields] == P.PROFILE_TABLE.fieldNames()
     assert [f.dataType for f in table.schema.fields] == [f.dataType for f in P.PROFILE_TABLE.fields]
     assert view.columns == ["external_id", "email", "created_at", "random_bucket", "total_revenue", "zip_code",
                             "n_campaigns", "n_events", "brand"]
     files = [f for f in os.listdir(tmp_path / "stg" / "run_id=20260101_0000") if f.endswith(".parquet")]
-    assert 0 < len(files) <= 200
+    assert len(files) == 200
 
 
 def test_jobs_can_run_twice_in_one_session(spark, sf0001):
@@ -180,3 +180,74 @@ def test_jobs_can_run_twice_in_one_session(spark, sf0001):
     first = jobs.snapshot_publish(spark, sf0001)
     second = jobs.snapshot_publish(spark, sf0001)
     assert first.count() == second.count() > 0
+
+
+def test_a_backfill_keeps_earlier_runs(spark, place):
+    root, name, hist = place
+    S.publish(_df(spark, [(1, "1", "x")]), name, root, history=hist, run_id="20240101_0000")
+    later = spark.createDataFrame([(2, "2", "x", "20240201_0000"), (3, "3", "y", "20240301_0000")], "id int, amount string, brand string, run string")
+    S.publish_runs(later, name, root, ["20240201_0000", "20240301_0000"], run_column="run", history=hist, keep=7)
+    assert _rows(S.rows_per_run(spark, name)) == [("20240101_0000", 1), ("20240201_0000", 1), ("20240301_0000", 1)]
+    assert _rows(spark.table(name)) == [(3, "3", "y")]
+
+
+def test_a_failed_overwrite_leaves_the_live_table_whole(spark, place, monkeypatch):
+    root, name, _ = place
+    S.publish(_df(spark, [(1, "1", "x")]), name, root, run_id="20240101_0900")
+
+    def fails(*_):
+        raise OSError("storage is full")  # made up for the test
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(S, "_insert_run", fails)
+        S.publish(_df(spark, [(2, "2", "y")]), name, root, run_id="20240101_0900", overwrite=True)
+    assert _rows(spark.table(name)) == [(2, "2", "y")]
+
+
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_overwriting_replaces_all_partitions_of_the_run(spark, place, mode):
+    root, name, hist = place
+    spark.conf.set(S.OVERWRITE_MODE, mode)
+    try:
+        S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900")
+        S.publish(_df(spark, [(3, "3", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900", overwrite=True)
+        assert _rows(spark.table(name)) == [(3, "3", "y")]
+        assert spark.conf.get(S.OVERWRITE_MODE) == mode
+    finally:
+        spark.conf.unset(S.OVERWRITE_MODE)
+
+
+def test_unfinished_folders_are_no_runs_and_map_columns_work(spark, place):
+    root, name, _ = place
+    df = spark.createDataFrame([(1, {"a": "b"})], "id int, tags map<string,string>")
+    for run in ("20240101_0000", "20240201_0000"):
+        S.publish(df, name, root, run_id=run)
+    os.makedirs(os.path.join(root, "run_id=20240301_0000"))
+    assert S.expire(spark, name, keep=2) == []
+    assert spark.table(name).count() == 1
+
+
+def test_upserting_date_by_date_equals_upserting_at_once(spark, tmp_path):
+    from martkit.snapshots import jobs
+    rows = [("a", "2024-01-01", 1, 0, "x"), ("a", "2024-01-01", 1, 1, "y"), ("b", "2024-01-01", 2, 0, "z"),
+            ("a", "2024-01-02", 3, 0, "w"), (None, "2024-01-02", 4, 0, "v"), ("c", "2024-01-02", 5, 0, "u")]
+    df = spark.createDataFrame(rows, "external_id string, dt string, line_id long, record_pos int, email string")
+    once, twice = (f"t_{uuid.uuid4().hex[:8]}.current" for _ in range(2))
+    jobs.upsert_current(df, once, str(tmp_path / "once"), run_id="20240103_0000")
+    for day in ("2024-01-01", "2024-01-02"):
+        jobs.upsert_current(df.where(F.col("dt") == day), twice, str(tmp_path / "twice"), run_id=day.replace("-", "") + "_0000")
+    assert spark.table(once).columns == ["external_id", "dt", "line_id", "email"]
+    assert _rows(spark.table(once)) == _rows(spark.table(twice)) == [
+        ("a", "2024-01-02", 3, "w"), ("b", "2024-01-01", 2, "z"), ("c", "2024-01-02", 5, "u")]
+
+
+def test_export_files_publish_like_the_table_of_lines(spark, sf0001, tmp_path):
+    from martkit.snapshots import jobs
+    from martkit.sources.tables import read_table
+    lines = read_table(spark, sf0001, "profile_lines").select("line").limit(200)
+    folder = tmp_path / "zzz_partner"
+    lines.write.text(str(folder))
+    name = f"t_{uuid.uuid4().hex[:8]}.user_profile_stg"
+    jobs.publish_profile_files(spark, str(folder), name, str(tmp_path / "root"), run_id="20240101_0000", files=2)
+    same = jobs.labelled_profiles(lines.withColumn("source_path", F.lit(str(folder))))
+    assert sorted(map(str, jobs.profile_view(spark.table(name)).collect())) == sorted(map(str, jobs.profile_view(same).collect()))
