@@ -4,7 +4,8 @@ A text is the set of its runs of five words, each weighted by 1 + ln(occurrences
 sends a Poisson process of arrivals, at a rate of its weight, to random registers; a register keeps
 the shingle that arrives first. Two texts agree in a register with the probability Jaccard
 similarity of their weights, so equal bands of registers propose pairs, which are then verified
-exactly by the Jaccard similarity of their distinct shingles. A shingle's process ends as soon as it is later than every register of its text.
+exactly by the Jaccard similarity of their distinct shingles. A shingle's process ends as soon as
+it is later than every register of its text.
 """
 
 from __future__ import annotations
@@ -195,8 +196,9 @@ def _linked(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     """Pairs of similar texts that connect all texts (bucket, node) which similar texts of one bucket connect.
 
     In each round the texts of a bucket are compared with one of them, unless they are in its group
-    already, so a large group of near copies takes a few comparisons a text. Once rounds no longer
-    settle much, the buckets that still hold several groups are compared in full.
+    already, so a large group of near copies takes a few comparisons a text. Once a text has few others
+    left to be compared with, or rounds no longer settle much, the buckets that still hold several
+    groups are compared in full.
     """
     links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
     placed, turn, before = buckets.withColumn("component", F.col("node")), 0, float("inf")
@@ -205,11 +207,11 @@ def _linked(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
         open_ = (sizes.groupBy("bucket").agg(F.sum("own").alias("all"), F.sum(F.col("own") * F.col("own")).alias("within"))
                  .where("all * all > within"))
         open_ = saved(open_.withColumn("pairs", (F.col("all") * F.col("all") - F.col("within")) / 2))
-        pairs = open_.agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+        rows, pairs = open_.agg(F.coalesce(F.sum("all"), F.lit(0)), F.coalesce(F.sum("pairs"), F.lit(0))).first()
         if not pairs:
             return links
         placed = saved(placed.join(open_.select("bucket"), "bucket", "left_semi"))
-        if pairs > before / 2:
+        if pairs <= 20 * rows or pairs > before / 2:
             return links.union(_across_groups(placed, packed, least))
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("b"), F.col("component").alias("other")))
         asked = placed.join(placed.groupBy("bucket").agg(first.alias("lead")).select("bucket", "lead.b", "lead.other"), "bucket").where("component <> other")
