@@ -271,20 +271,21 @@ def infer_layout(lines: DataFrame, line_col: str = "line") -> str:
 def distinct_names(kind: T.DataType) -> T.DataType:
     """The type with struct members renamed so that no two of a struct differ only in case.
 
-    The first keeps its name; later ones get the first free suffix ``_2``, ``_3``, ...
+    A name in lower case stays as it is; the others get the first free suffix ``_2``, ``_3``, ...
     """
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(distinct_names(kind.elementType))
     if not isinstance(kind, T.StructType):
         return kind
-    taken, fields = {f.name.lower() for f in kind.fields}, []
+    taken, names = {f.name.lower() for f in kind.fields}, {}
     seen: set[str] = set()
-    for field in kind.fields:
-        name, number = field.name, 2
-        while name.lower() in seen or (name != field.name and name.lower() in taken):
-            name, number = f"{field.name}_{number}", number + 1
+    for original in sorted(kind.fieldNames(), key=lambda n: (n != n.lower(), n)):
+        name, number = original, 2
+        while name.lower() in seen or (name != original and name.lower() in taken):
+            name, number = f"{original}_{number}", number + 1
         seen.add(name.lower())
-        fields.append(T.StructField(name, distinct_names(field.dataType)))
+        names[original] = name
+    fields = [T.StructField(names[f.name], distinct_names(f.dataType)) for f in kind.fields]
     return T.StructType(fields)
 
 
