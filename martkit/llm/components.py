@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from martkit.session import checkpoint_root
 
+#: Edges of a partition, and the fewest partitions. Every round shuffles a few times, so a small graph
+#: in hundreds of partitions would cost more in files than in data.
+PART_EDGES, LEAST_PARTS = 100_000, 8
+
 
 def saved(frame: DataFrame) -> DataFrame:
     """The frame written to the session's shared checkpoint folder, with its lineage cut."""
@@ -25,12 +29,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     state = _state(stars)
     while state[0]:
+        parts = max(LEAST_PARTS, state[0] // PART_EDGES)  # edges only get fewer
+        stars = stars.coalesce(parts)
         both = stars.union(stars.select("b", "a"))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        wide = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        wide = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).coalesce(parts)
         lowest = wide.groupBy("a").agg(F.min("b").alias("low"))
         near = wide.join(lowest, "a")
-        stars = saved(near.select("a", F.col("low").alias("b")).union(near.where("b <> low").select("b", "low")).distinct())
+        near = near.select("a", F.col("low").alias("b")).union(near.where("b <> low").select("b", "low"))
+        stars = saved(near.coalesce(parts).distinct().coalesce(parts))
         before, state = state, _state(stars)
         if state == before:
             break

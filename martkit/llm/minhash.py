@@ -27,7 +27,7 @@ WORDS = 5
 BANDS, ROWS = 24, 5
 BROADCAST_ROWS = 200_000
 #: Texts of a block when large groups are compared.
-BLOCK = 400
+BLOCK = 800
 
 
 @dataclass
@@ -197,7 +197,7 @@ def _linked(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
 
     In each round the texts of a bucket are compared with one of them, unless they are in its group
     already, so a large group of near copies takes a few comparisons a text. Once a text has few others
-    left to be compared with, or rounds no longer settle much, the buckets that still hold several
+    (a block at most) left to be compared with, or rounds no longer settle much, the buckets that still hold several
     groups are compared in full.
     """
     links = buckets.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
@@ -211,7 +211,7 @@ def _linked(buckets: DataFrame, packed: DataFrame, least: float) -> DataFrame:
         if not pairs:
             return links
         placed = saved(placed.join(open_.select("bucket"), "bucket", "left_semi"))
-        if pairs <= 20 * rows or pairs > before / 2:
+        if pairs <= BLOCK * rows or pairs > before / 2:
             return links.union(_across_groups(placed, packed, least))
         first = F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("b"), F.col("component").alias("other")))
         asked = placed.join(placed.groupBy("bucket").agg(first.alias("lead")).select("bucket", "lead.b", "lead.other"), "bucket").where("component <> other")
