@@ -17,6 +17,9 @@ from martkit.llm import byte_pairs, text_arrays
 from martkit.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+#: Pieces whose ids are laid out together, which bounds the memory of a batch beyond its result.
+PIECES_AT_ONCE = 1 << 17
+
 
 def load_ranks(folder: str | None = None) -> byte_pairs.Merges:
     """The merges of the rank file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -31,9 +34,14 @@ def encoded(text: Column, merges: byte_pairs.Merges) -> Column:
     def ids(values: pa.Array) -> pa.Array:
         rows, words, used = byte_pairs.distinct_pieces(values)
         tokens, counts = byte_pairs.merge(words, shared.value)
-        starts, sizes = (np.cumsum(counts) - counts)[used], counts[used]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[rows]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[text_arrays.ragged(starts, sizes)]))
+        starts, ends, parts, total = np.cumsum(counts) - counts, np.zeros(len(rows), np.int64), [tokens[:0]], 0
+        for at in range(0, len(used), PIECES_AT_ONCE):
+            own = used[at:at + PIECES_AT_ONCE]
+            parts.append(tokens[text_arrays.ragged(starts[own], counts[own])])
+            ended = slice(*np.searchsorted(rows, [at, at + PIECES_AT_ONCE], side="right"))
+            ends[ended] = total + np.cumsum(counts[own])[rows[ended] - at - 1]
+            total += len(parts[-1])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
 
     return ids(byte_pairs.piece_column(text))
 
