@@ -9,9 +9,11 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.sources import profiles as P
+from martkit.streaming import last_order
 from martkit.streaming.last_order import read_serving, start_last_order_stream
 from martkit.streaming.profile_stream import start_profile_ingest
 
@@ -81,3 +83,42 @@ def test_last_order_stream_counts_late_rows_and_resumes(spark, tmp_path):
     got = Counter(tuple(r) for r in read_serving(spark, serving).collect())
     assert got == expected
     assert sum(got.values()) == 5
+
+
+@pytest.mark.parametrize("finished", [True, False])
+def test_last_order_stream_survives_a_stop_within_a_batch(spark, tmp_path, monkeypatch, finished):
+    """The second merge stops before its version counts, or after that but before the batch is committed."""
+    src, serving, ckpt = (str(tmp_path / p) for p in ("src", "serving", "ckpt"))
+    batches = [[(f"{i}@x", dt.datetime(2025, 1 + (i * k) % 12, 1), 1, "type1") for i in range(0, 200, k)] for k in (1, 3, 7)]
+    for i, rows in enumerate(batches):
+        _orders(spark, rows).coalesce(1).write.parquet(f"{src}/part={i}")
+    schema, merge = _orders(spark, batches[0]).schema, last_order.upsert_serving
+
+    def stopped(changes, serving, buckets):
+        version = merge(changes, serving, buckets)
+        if version == 2:
+            if not finished:
+                os.remove(f"{serving}/version=2/_SUCCESS")
+            raise RuntimeError("stopped")
+        return version
+
+    monkeypatch.setattr(last_order, "upsert_serving", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        start_last_order_stream(spark, src + "/part=*", schema, serving, ckpt, buckets=4).awaitTermination()
+    assert read_serving(spark, serving).count() == 200
+    monkeypatch.undo()
+    start_last_order_stream(spark, src + "/part=*", schema, serving, ckpt, buckets=4).awaitTermination()
+    latest = {}
+    for email, time, *_ in (row for rows in batches for row in rows):
+        latest[email] = max(time, latest.get(email, time))
+    assert sorted(map(tuple, read_serving(spark, serving).collect())) == sorted(latest.items())
+
+
+def test_a_merge_reads_and_writes_only_touched_buckets(spark, tmp_path):
+    serving = str(tmp_path / "serving")
+    rows = spark.createDataFrame([(f"{i}@x", dt.datetime(2025, 1, 1)) for i in range(100)], last_order.SERVING_SCHEMA)
+    assert last_order.upsert_serving(rows, serving, 8) == 1
+    assert last_order.upsert_serving(rows.limit(0), serving, 8) is None
+    assert last_order.upsert_serving(rows.where("email = '5@x'"), serving, 8) == 2
+    assert len([x for x in os.listdir(f"{serving}/version=2") if x.startswith("bucket=")]) == 1
+    assert read_serving(spark, serving).count() == 100
