@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martkit.functions.paths import label_by_rules
 from martkit.functions.text import is_blank
@@ -27,9 +28,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_profiles(spark: SparkSession, folder: str, keep: tuple[str, ...] = ("source_path",),
-                    with_position: bool = False) -> DataFrame:
-    """Every record of the export parsed with the declared layout."""
-    return P.parse_profile_lines(_lines(spark, folder), keep=keep, with_position=with_position)
+                    with_position: bool = False, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Every record of the export parsed with the declared layout, or with only some ``fields`` of it."""
+    layout = P.PROFILE_LAYOUT if fields is None else T.StructType([P.PROFILE_LAYOUT[name] for name in fields])
+    return P.parse_profile_lines(_lines(spark, folder), keep=keep, layout=layout, with_position=with_position)
 
 
 def json_scan_nested(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,7 +157,7 @@ def _elements(recs: DataFrame, array_col: str, *keep: str) -> DataFrame:
 
 def campaign_engagement_flat(spark: SparkSession, folder: str) -> DataFrame:
     """One row per received campaign with its engagement flags."""
-    rows = _elements(parsed_profiles(spark, folder), "campaigns_received", "external_id")
+    rows = _elements(parsed_profiles(spark, folder, fields=("external_id", "campaigns_received")), "campaigns_received", "external_id")
     e = F.col("e")
     return rows.select("external_id", e["api_campaign_id"].alias("api_campaign_id"),
                        e["variation_name"].alias("variation_name"), e["converted"].alias("converted"),
@@ -186,7 +188,7 @@ def campaign_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def canvas_steps_flat(spark: SparkSession, folder: str) -> DataFrame:
     """One row per canvas step received, inside each received canvas."""
-    canvases = _elements(parsed_profiles(spark, folder), "canvases_received", "external_id")
+    canvases = _elements(parsed_profiles(spark, folder, fields=("external_id", "canvases_received")), "canvases_received", "external_id")
     steps = (canvases.select("external_id", F.col("e").alias("c"), F.explode("e.steps_received").alias("s"))
              .where(F.col("s").isNotNull()))
     c, s = F.col("c"), F.col("s")
@@ -198,7 +200,7 @@ def canvas_steps_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_events_flat(spark: SparkSession, folder: str) -> DataFrame:
     """One row per custom event element: name, count, first and last."""
-    rows = _elements(parsed_profiles(spark, folder), "custom_events", "external_id")
+    rows = _elements(parsed_profiles(spark, folder, fields=("external_id", "custom_events")), "custom_events", "external_id")
     e = F.col("e")
     return rows.select("external_id", e["name"].alias("name"), e["count"].alias("count"),
                        e["first"].alias("first"), e["last"].alias("last"))
@@ -206,7 +208,7 @@ def custom_events_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchases_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchased product: elements, summed counts and distinct buyers."""
-    rows = _elements(parsed_profiles(spark, folder), "purchases", "external_id")
+    rows = _elements(parsed_profiles(spark, folder, fields=("external_id", "purchases")), "purchases", "external_id")
     return (rows.groupBy(F.col("e.name").alias("name"))
             .agg(F.count(F.lit(1)).alias("n_elements"), F.sum("e.count").alias("total_count"),
                  F.count_distinct("external_id").alias("n_profiles")))
@@ -214,7 +216,7 @@ def purchases_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def devices_flat(spark: SparkSession, folder: str) -> DataFrame:
     """One row per device of each record."""
-    rows = _elements(parsed_profiles(spark, folder), "devices", "external_id")
+    rows = _elements(parsed_profiles(spark, folder, fields=("external_id", "devices")), "devices", "external_id")
     e = F.col("e")
     return rows.select("external_id", *[e[n].alias(n) for n in
                                         ("device_id", "model", "os", "career", "ad_tracking_enabled", "idfa")])
@@ -222,7 +224,7 @@ def devices_flat(spark: SparkSession, folder: str) -> DataFrame:
 
 def alias_identity_map(spark: SparkSession, folder: str) -> DataFrame:
     """(alias_label, alias_name, external_id) with the number of records holding it."""
-    recs = parsed_profiles(spark, folder).where(F.col("external_id").isNotNull())
+    recs = parsed_profiles(spark, folder, fields=("external_id", "user_aliases")).where(F.col("external_id").isNotNull())
     rows = _elements(recs, "user_aliases", "external_id").where(F.col("e.alias_name").isNotNull())
     return (rows.groupBy(F.col("e.alias_label").alias("alias_label"), F.col("e.alias_name").alias("alias_name"),
                          "external_id")
@@ -265,7 +267,7 @@ def profiles_per_source_file(spark: SparkSession, folder: str) -> DataFrame:
 
 def profiles_by_brand_country(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested profiles per (brand, country): records, distinct users and revenue."""
-    recs = P.with_brand(parsed_profiles(spark, folder))
+    recs = P.with_brand(parsed_profiles(spark, folder, fields=("external_id", "country", "total_revenue")))
     return (recs.groupBy("brand", "country")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_distinct("external_id").alias("n_users"),
                  F.sum("total_revenue").alias("revenue")))
@@ -283,9 +285,9 @@ def profile_type_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return P.type_mismatches(objs, "obj").groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("n_records"))
 
 
-def current_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def current_profiles(spark: SparkSession, folder: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """One current profile per external id: the record of the latest export date wins."""
-    recs = parsed_profiles(spark, folder, keep=("line_id", "source_path"), with_position=True)
+    recs = parsed_profiles(spark, folder, keep=("line_id", "source_path"), with_position=True, fields=fields)
     return P.latest_per_key(P.with_export_date(recs))
 
 
@@ -297,7 +299,7 @@ def profile_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def push_reachable_users(spark: SparkSession, folder: str) -> DataFrame:
     """Current, installed profiles with at least one enabled push token, and how many."""
-    cur = current_profiles(spark, folder).where(F.col("uninstalled_at").isNull())
+    cur = current_profiles(spark, folder, ("external_id", "uninstalled_at", "push_tokens")).where(F.col("uninstalled_at").isNull())
     usable = F.filter("push_tokens", lambda t: t.isNotNull() & (t["notifications_enabled"] == F.lit(True))
                       & t["token"].isNotNull() & (t["token"] != ""))
     counted = cur.select("external_id", F.size(usable).cast("bigint").alias("n_tokens"))
