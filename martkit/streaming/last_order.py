@@ -59,6 +59,7 @@ def _read_buckets(spark: SparkSession, serving: str, versions: dict[int, int]) -
 def upsert_serving(changes: DataFrame, serving: str, buckets: int = SERVING_BUCKETS) -> int | None:
     """Merge changed (email, last_order_date) rows into the serving table; the version it wrote.
 
+    ``buckets`` must stay the same for a table; choose it so that a bucket makes one file of good size.
     Only the buckets of changed emails are read and written. Without changes there is no new version.
     """
     spark = changes.sparkSession
@@ -73,8 +74,8 @@ def upsert_serving(changes: DataFrame, serving: str, buckets: int = SERVING_BUCK
         merged = (_read_buckets(spark, serving, known).union(changed)
                   .groupBy("email").agg(F.max("last_order_date").alias("last_order_date"))
                   .withColumn("bucket", _bucket(buckets)))
-        # One file a bucket, or several for a bucket larger than a partition should be.
-        merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{serving}/version={version}")
+        # Merged by email, so a bucket's merge is shared by all tasks; only its one file is written by one.
+        merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{serving}/version={version}")
         return version
     finally:
         changed.unpersist()
