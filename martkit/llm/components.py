@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,17 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def lowest_reached(links: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric boolean matrix of links, the smallest node it reaches over any number of links."""
+    lowest, unseen = np.arange(len(links)), links.any(axis=1)
+    for start in range(len(links)):
+        near = np.array([start]) if unseen[start] else np.zeros(0, np.int64)
+        while len(near):  # each row is read once, so a long chain costs no more than a star
+            lowest[near], unseen[near] = start, False
+            near = np.flatnonzero(links[near].any(axis=0) & unseen)
+    return lowest
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every node of the edges (a, b), of any orderable type, with the smallest node it reaches.
 

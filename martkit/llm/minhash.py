@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import text_arrays
-from martkit.llm.components import connected_components, saved
+from martkit.llm.components import connected_components, lowest_reached, saved
 from martkit.llm.joins import small
 from martkit.sources.tables import read_table
 
@@ -160,7 +160,7 @@ def _across_groups(placed: DataFrame, packed: DataFrame, least: float) -> DataFr
     """Ties (a, b) that connect all similar texts among those whose buckets (bucket, node, component) hang together.
 
     Such texts are compared as blocks: each pair of blocks is one task of bounded size, which
-    returns a tie or two for each text rather than all similar pairs.
+    returns for each text one tie, to the first text of its group there, rather than all similar pairs.
     """
     first = placed.groupBy("bucket").agg(F.min("node").alias("a"))
     joint = saved(connected_components(placed.join(first, "bucket").select("a", F.col("node").alias("b")).distinct())
@@ -178,12 +178,7 @@ def _across_groups(placed: DataFrame, packed: DataFrame, least: float) -> DataFr
         for i in range(len(nodes)):
             together.setdefault((joints[i], low[i], high[i]), []).append(i)
         for members in together.values():
-            links = similar([np.frombuffer(own[i], np.uint64) for i in members], least)
-            np.fill_diagonal(links, True)
-            lowest = links.argmax(axis=1)  # the first similar text
-            for _ in range(4):  # a few steps save work; the rest is left to the components
-                further = np.where(links, lowest[None, :], len(members)).min(axis=1)
-                lowest = np.minimum(lowest, further)
+            lowest = lowest_reached(similar([np.frombuffer(own[i], np.uint64) for i in members], least))
             left += [nodes[i] for i in members]
             right += [nodes[members[k]] for k in lowest]
         return pa.table({"a": pa.array(left, pa.binary()), "b": pa.array(right, pa.binary())})

@@ -50,6 +50,16 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch):
     assert minhash.keep_one_of_each(df.union(df)).count() == len(set(group))
 
 
+def test_a_long_chain_of_revisions_is_one_group(spark, monkeypatch):
+    words = _words(440)
+    texts = [" ".join(words[11 * i:11 * i + 120]) for i in range(30)]  # only neighbours are similar: they share 105 of 127 shingles
+    R.shuffle(texts)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (minhash.BLOCK, 7):
+        monkeypatch.setattr(minhash, "BLOCK", block)
+        assert {x.group_id for x in minhash.near_duplicates(df).collect()} == {0}, block
+
+
 def test_repeats_match_brute_force_by_tree_and_by_counts(spark):
     passage, other = (" ".join(_words(60)) for _ in range(2))
     texts = [None, "", "short", passage[:199], passage + " x", "y " + passage, passage[20:260] + other, other, other, "a" * 900,
