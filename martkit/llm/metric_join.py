@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.components import connected_components, saved
+from martkit.llm.components import connected_components, lowest_reached, saved
 from martkit.sources.tables import read_table
 
 BLOCK = 1500
@@ -79,7 +79,7 @@ def _cells(members: DataFrame, pivots: dict[str, np.ndarray], reach: float, radi
 
 
 def _joined(cells: DataFrame, least: float) -> DataFrame:
-    """Links within cells: partial link counts of nodes, and for each node a smaller or equal node it is tied to.
+    """Links within cells: partial link counts of nodes, and for each node the smallest node it reaches within its group.
 
     A cell of many vectors is cut into blocks, and each pair of blocks is one group of bounded size.
     Nodes at home count all their links; homeless ones count those to nodes at home, as the rest of
@@ -93,7 +93,7 @@ def _joined(cells: DataFrame, least: float) -> DataFrame:
                      "block", "node", "copies", "vector", "home", "homeless"))
 
     def linked(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks()
+        group = group.sort_by("node").combine_chunks()  # so that ties lead to the smallest node
         node = np.array(group["node"].to_pylist(), object)
         vectors, block = _matrix(group["vector"]), group["block"].to_numpy()
         home, homeless = (group[x].to_numpy(zero_copy_only=False).astype(bool) for x in ("home", "homeless"))
@@ -103,14 +103,8 @@ def _joined(cells: DataFrame, least: float) -> DataFrame:
             links &= block[:, None] != block[None, :]
         copies = group["copies"].to_numpy()
         counts = np.where(home, links @ copies, np.where(homeless, links @ (copies * home), 0))
-        order = np.argsort(node)
-        rank = np.empty(len(node), np.int64)
-        rank[order] = np.arange(len(node))
-        lowest = rank.copy()
-        for _ in range(4):  # a few steps save work; the rest is left to the components
-            lowest = np.minimum(lowest, np.where(links, lowest[None, :], len(node)).min(axis=1))
         return pa.table({"node": pa.array(node, pa.string()), "links": pa.array(counts, pa.int64()),
-                         "tied": pa.array(node[order][lowest], pa.string())})
+                         "tied": pa.array(node[lowest_reached(links)], pa.string())})
 
     return dealt.groupBy("cell", "first", "second").applyInArrow(linked, "node string, links bigint, tied string")
 

@@ -104,3 +104,16 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     for _ in good:
         low |= {i: min([low[i], *(low[j] for j in near)]) for i, near in links.items()}
     assert found == {i: (len(links.get(i, ())), low[i]) for i in found}
+
+
+def test_a_long_chain_of_vectors_is_one_component(spark, monkeypatch):
+    turn = 0.2 * np.arange(30)[:, None] * np.array([1, 2, 3])
+    vectors = np.hstack([np.full((30, 1), 3.0), np.cos(turn), np.sin(turn)]) / np.sqrt(12)
+    near = vectors @ vectors.T >= 0.93
+    assert near.sum() == 30 + 2 * 29 and near.diagonal(1).all()  # only neighbours link
+    df = spark.createDataFrame([(key, v.tolist(), 1) for key, v in zip(R.sample(range(30), 30), vectors, strict=True)],
+                               "vec_id long, embedding array<double>, label int")
+    for block in (metric_join.BLOCK, 9):
+        monkeypatch.setattr(metric_join, "BLOCK", block)
+        found = metric_join.linked_vectors(df).collect()
+        assert {x.component_id for x in found} == {0} and sum(x.n_links for x in found) == 58, block
