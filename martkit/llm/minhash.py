@@ -4,8 +4,10 @@ A text is the set of its runs of five words, each weighted by 1 + ln(occurrences
 sends a Poisson process of arrivals, at a rate of its weight, to random registers; a register keeps
 the shingle that arrives first. Two texts agree in a register with the probability Jaccard
 similarity of their weights, so equal bands of registers propose pairs, which are then verified
-exactly by the Jaccard similarity of their distinct shingles. A shingle's process ends as soon as
-it is later than every register of its text.
+exactly by the Jaccard similarity of their distinct shingles. Texts that repeat shingles also get
+bands with all weights 1, so that similar texts are proposed however often each repeats its
+shingles; for other texts both kinds of bands are the same. A shingle's process ends as soon as it
+is later than every register of its text.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from martkit.llm.joins import small
 from martkit.sources.tables import read_table
 
 WORDS = 5
-#: 24 bands of 5 registers propose a pair of similarity 0.8 with probability 0.9999.
+#: 24 unweighted bands of 5 registers propose a pair of similarity 0.8 with probability 0.9999.
 BANDS, ROWS = 24, 5
 BROADCAST_ROWS = 200_000
 #: Texts of a block when large groups are compared.
@@ -80,21 +82,40 @@ def signatures(own: Shingles, registers: int = BANDS * ROWS) -> np.ndarray:
     return winner.reshape(texts, registers)
 
 
+def band_keys(own: Shingles) -> np.ndarray:
+    """The hashes of each text's bands, texts x BANDS."""
+    parts = signatures(own).reshape(-1, BANDS, ROWS)
+    key = np.arange(BANDS, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
+    for k in range(ROWS):
+        key = text_arrays.mixed(key * np.uint64(31) + parts[:, :, k])
+    return key.view(np.int64)
+
+
+def unweighted(own: Shingles) -> tuple[np.ndarray, Shingles]:
+    """Which texts repeat shingles, and the shingles of these texts with all weights 1."""
+    size = np.diff(own.bounds)
+    row = np.repeat(np.arange(len(size)), size)
+    repeating = np.bincount(row[own.weights > 1], minlength=len(size)) > 0
+    hashes = own.hashes[repeating[row]]
+    return repeating, Shingles(hashes, np.ones(len(hashes)), np.append(0, np.cumsum(size[repeating])))
+
+
 def bands(text: Column) -> Column:
-    """The hashes of a text's bands as array<bigint>; null for a text without words."""
+    """The distinct hashes of a text's bands, weighted and unweighted, as array<bigint>; null for a text without words."""
     @F.arrow_udf("array<bigint>")
     def hashed(values: pa.Array) -> pa.Array:
-        keys, empty = [np.zeros((0, BANDS), np.int64)], [np.zeros(0, bool)]
+        keys, counts, empty = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)], [np.zeros(0, bool)]
         for data, offsets in text_arrays.blocks(values, 4 * text_arrays.BLOCK_BYTES):
             own = shingles(data, offsets)
-            parts = signatures(own).reshape(-1, BANDS, ROWS)
-            key = np.arange(BANDS, dtype=np.uint64)[None, :] * np.uint64(0x9E3779B97F4A7C15)
-            for k in range(ROWS):
-                key = text_arrays.mixed(key * np.uint64(31) + parts[:, :, k])
-            keys.append(key.view(np.int64))
+            weighted = band_keys(own)
+            repeating, plain = unweighted(own)
+            both = np.hstack([weighted, weighted])
+            both[repeating, BANDS:] = band_keys(plain)
+            new = np.hstack([np.ones(weighted.shape, bool), both[:, BANDS:] != weighted])
+            keys.append(both[new])
+            counts.append(new.sum(axis=1))
             empty.append(np.diff(own.bounds) == 0)
-        keys = np.concatenate(keys)
-        return pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32()), pa.array(keys.ravel()),
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), pa.array(np.concatenate(keys)),
                                         mask=pa.array(np.concatenate(empty)))
     return hashed(text)
 

@@ -60,6 +60,17 @@ def test_a_long_chain_of_revisions_is_one_group(spark, monkeypatch):
         assert {x.group_id for x in minhash.near_duplicates(df).collect()} == {0}, block
 
 
+def test_similar_texts_are_proposed_however_often_they_repeat_passages(spark):
+    rows = []
+    for pair in range(400):  # 81 % of shingles are shared; the copy repeats its first half 20 times
+        words = [f"w{pair}x{i}" for i in range(60)]
+        rows += [(pair, 0, " ".join(words)), (pair, 1, " ".join(words[:30] * 20 + words[30:56] + ["end"] * 4))]
+    found = (spark.createDataFrame(rows, "pair int, side int, text string").select("pair", "side", F.explode(minhash.bands(F.col("text"))).alias("bucket"))
+             .groupBy("pair", "bucket").agg(F.count("*").alias("rows"), F.count_distinct("side").alias("sides")))
+    assert found.where("rows > sides").count() == 0  # no text is twice in a bucket
+    assert found.where("sides = 2").select("pair").distinct().count() == 400
+
+
 def test_repeats_match_brute_force_by_tree_and_by_counts(spark):
     passage, other = (" ".join(_words(60)) for _ in range(2))
     texts = [None, "", "short", passage[:199], passage + " x", "y " + passage, passage[20:260] + other, other, other, "a" * 900,
