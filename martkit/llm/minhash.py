@@ -30,6 +30,8 @@ BANDS, ROWS = 24, 5
 BROADCAST_ROWS = 200_000
 #: Texts of a block when large groups are compared.
 BLOCK = 800
+#: Bytes of shingles that small groups of texts bring into one task's group on average.
+PART_BYTES = 1 << 18
 
 
 @dataclass
@@ -177,6 +179,20 @@ def _verified(pairs: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     return saved(both.where(similarity(F.col("left"), F.col("right")) >= least).select("a", "b"))
 
 
+def _dealt(joint: DataFrame, packed: DataFrame) -> DataFrame:
+    """The texts (node, joint) with their shingles, once for each pair of blocks they are compared in, and the part that compares them.
+
+    Groups of one block share parts, whose number grows with the shingles, so that a part stays small.
+    """
+    parts = 1 + (packed.agg(F.sum(F.octet_length("own"))).first()[0] or 0) // PART_BYTES
+    sizes = joint.groupBy("joint").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    return (joint.join(sizes, "joint").join(packed, "node")
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+            .withColumn("part", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("joint"), F.lit(parts))).otherwise(F.xxhash64("joint", "low", "high"))))
+
+
 def _across_groups(placed: DataFrame, packed: DataFrame, least: float) -> DataFrame:
     """Ties (a, b) that connect all similar texts among those whose buckets (bucket, node, component) hang together.
 
@@ -186,12 +202,7 @@ def _across_groups(placed: DataFrame, packed: DataFrame, least: float) -> DataFr
     first = placed.groupBy("bucket").agg(F.min("node").alias("a"))
     joint = saved(connected_components(placed.join(first, "bucket").select("a", F.col("node").alias("b")).distinct())
                   .withColumnRenamed("component", "joint"))
-    sizes = joint.groupBy("joint").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = (joint.join(sizes, "joint").join(packed, "node")
-             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-             .withColumn("part", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("joint"), F.lit(512))).otherwise(F.xxhash64("joint", "low", "high"))))
+    dealt = _dealt(joint, packed)
 
     def compared(group: pa.Table) -> pa.Table:
         joints, low, high, nodes, own = (group[x].to_pylist() for x in ("joint", "low", "high", "node", "own"))

@@ -71,6 +71,13 @@ def test_similar_texts_are_proposed_however_often_they_repeat_passages(spark):
     assert found.where("sides = 2").select("pair").distinct().count() == 400
 
 
+def test_small_groups_are_compared_in_more_parts_as_shingles_grow(spark):
+    joint = spark.range(8000).select(F.col("id").alias("node"), F.expr("id DIV 2").alias("joint"))
+    packed = joint.select("node", F.expr("cast(repeat('x', 80000) AS binary)").alias("own"))  # 640 MB in all
+    parts = minhash._dealt(joint, packed).groupBy("part").count()
+    assert parts.agg(F.max("count")).first()[0] * 80000 < 8 * minhash.PART_BYTES
+
+
 def test_repeats_match_brute_force_by_tree_and_by_counts(spark):
     passage, other = (" ".join(_words(60)) for _ in range(2))
     texts = [None, "", "short", passage[:199], passage + " x", "y " + passage, passage[20:260] + other, other, other, "a" * 900,
