@@ -141,9 +141,13 @@ def _fit(found: pd.DataFrame, labels: list, sizes, dimensions, epochs, rate, use
     kept_back = int(len(order) * calibration_share) if len(order) >= 50 else 0
     held, order = order[:kept_back], order[kept_back:]
 
-    # only buckets seen in several texts get a vector; the last place stands for all others
-    common = np.flatnonzero(np.bincount(np.concatenate([buckets[i] for i in order]), minlength=BUCKETS)
-                            >= max(3, len(order) / 250))
+    # only buckets seen in several texts of one label get a vector; the last place stands for all others
+    several = np.zeros(BUCKETS, bool)
+    for label in np.unique(target[order]):
+        own = order[target[order] == label]
+        seen = np.bincount(np.concatenate([buckets[i] for i in own]), minlength=BUCKETS)
+        several |= seen >= max(min(3, len(own)), len(own) / 250)
+    common = np.flatnonzero(several)
     place = np.full(BUCKETS, len(common), np.int32)
     place[common] = np.arange(len(common))
     for i, own in enumerate(buckets):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
-from martkit.llm import language_id, quality, toxicity
+from martkit.llm import language_id, quality, subwords, text_arrays, toxicity
 from pyspark.sql import functions as F
 
 SYLLABLES = {"xa": ["ka", "to", "mi", "ru"], "xb": ["sche", "ung", "gel", "ost"]}
@@ -28,6 +29,15 @@ def test_languages_of_unseen_texts(spark):
     assert [x.lang for x in odd] == ["und"] * 4 + ["xa"] and [x.accepted for x in odd] == [False] * 4 + [True]
 
 
+def test_a_rare_language_has_ngrams_of_its_own(spark):
+    r = random.Random(5)
+    rows = [(_text(r, "xa", 10), "xa") for _ in range(4000)] + [(_text(r, "xb"), "xb") for _ in range(9)]
+    model = subwords.train(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", (3,), per_label=5000)
+    data, offsets = next(text_arrays.blocks(pa.array(["schegelost"])))
+    (_, found), = subwords.ngrams(data, offsets, (3,))
+    assert model.scores[found].any()
+
+
 def test_without_labels_every_language_is_unknown(spark):
     none = spark.createDataFrame([], "text string, lang string")
     model = language_id.train_language_model(none)
