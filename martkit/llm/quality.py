@@ -19,6 +19,8 @@ from martkit.sources.tables import read_table
 
 WORDS = 1 << 17
 STATISTICS, BINS = 9, 12
+#: Labelled texts of each label to learn from.
+PER_LABEL = 2500
 SIZE = WORDS + 128 + (STATISTICS + 1) * BINS
 
 _KIND = np.zeros(256, np.int64)  # 0 other ASCII, 1 upper case, 2 lower case, 3 digit, 4 blank, 5 non-ASCII
@@ -104,14 +106,18 @@ def _bags(text: Column, length: Column) -> Column:
 
 
 def train_quality_model(rows: DataFrame, text: str = "text", label: str = "quality", length: str = "n_chars",
-                        per_label: int = 2500, factors: int = 4, epochs: int = 12, rate: float = 0.1) -> QualityModel:
-    """Learns from rows labelled 0 or 1, about ``per_label`` of each; rows with a null label are left out.
+                        per_label: int = PER_LABEL, factors: int = 4, epochs: int = 12, rate: float = 0.1,
+                        counts: dict | None = None) -> QualityModel:
+    """Learns from rows labelled 0 or 1, about ``per_label`` of each; rows with another or no label are left out.
+
+    With the labels' ``counts``, the rows are the sample to learn from.
 
     The features are built on the executors; only those of the bounded sample reach the Spark
     driver, where minibatch gradient descent fits the machine. Without labelled rows every score is 0.5.
     """
-    known = rows.select(F.col(text).alias("text"), F.col(label).alias("label"), F.col(length).alias("length"))
-    sample, counts = subwords.balanced_sample(known, "label", per_label)
+    sample = rows.where(F.col(label).isin(0, 1)).select(F.col(text).alias("text"), F.col(label).alias("label"), F.col(length).alias("length"))
+    if counts is None:
+        sample, counts = subwords.balanced_sample(sample, "label", per_label)
     found = sample.select("label", _bags(F.col("text"), F.col("length")).alias("bag")).select("label", "bag.*").toPandas()
     model = QualityModel(0.0, np.zeros(SIZE), np.zeros((SIZE, factors)))
     if found.empty:
@@ -180,8 +186,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_table(spark, folder, "documents")
     held_out = lambda key: F.coalesce(F.crc32(key.cast("string").cast("binary")), F.lit(0)) % 5 == 0
-    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull())
-    model = train_quality_model(documents.select("doc_id", "text", "n_chars").join(labels.select("doc_id", "quality"), "doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+    known, counts = subwords.sampled_texts(documents.select("doc_id", "text", "n_chars"), labels, "doc_id", "quality", PER_LABEL)
+    model = train_quality_model(known, counts=counts)
     return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                              quality_of(F.col("text"), F.col("n_chars"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -105,24 +105,37 @@ def balanced_sample(rows: DataFrame, label: str, per_label: int, seed: int = 7)
     return chosen.limit(2 * per_label * max(1, len(counts))), counts
 
 
+def sampled_texts(documents: DataFrame, labels: DataFrame, key: str, label: str, per_label: int) -> tuple[DataFrame, dict]:
+    """The documents of a balanced sample of the labels, with their label, and all labels' counts.
+
+    The sample is drawn from the labels alone and is bounded, so it is broadcast and no text is shuffled.
+    """
+    sample, counts = balanced_sample(labels.select(key, label), label, per_label)
+    return documents.join(F.broadcast(sample), key), counts
+
+
 def train(rows: DataFrame, text: str, label: str, sizes: tuple[int, ...], per_label: int,
           dimensions: int = 8, epochs: int = 12, rate: float = 0.1, use_bias: bool = False,
-          blank: int = 0, decay: float = 0.0, calibration_share: float = 0.2) -> SubwordModel:
+          blank: int = 0, decay: float = 0.0, calibration_share: float = 0.2,
+          counts: dict | None = None, contrast: bool = False) -> SubwordModel:
     """Fits the model on a bounded sample of labelled rows.
 
     The sample holds about ``per_label`` rows of each label; their n-grams are counted on the
     executors, and only these bags reach the Spark driver. A fifth of the sample is kept back to
     fit the temperature that makes the probabilities honest. With a bias term, they also follow the
-    labels' shares of all rows. Without labelled rows the model has one class, None.
+    labels' shares of all rows. Given the labels' ``counts``, the rows are taken as the sample itself
+    (see :func:`sampled_texts`). With ``contrast``, n-grams count by how unevenly the labels use them, so
+    that a few telling words in a long text are learned from few examples. Without labelled rows the model has one class, None.
     """
-    known = rows.select(F.col(text).alias("text"), F.col(label).alias("label"))
-    sample, counts = balanced_sample(known, "label", per_label)
+    sample = rows.select(F.col(text).alias("text"), F.col(label).alias("label"))
+    if counts is None:
+        sample, counts = balanced_sample(sample, "label", per_label)
     found = sample.select("label", bag_column(F.col("text"), sizes, blank).alias("bag")).select("label", "bag.*").toPandas()
     found = found[found["buckets"].map(len) > 0]
     labels = sorted(found["label"].unique().tolist())
     if not labels:
         return SubwordModel([None], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), sizes)
-    model = _fit(found, labels, sizes, dimensions, epochs, rate, use_bias, decay, calibration_share)
+    model = _fit(found, labels, sizes, dimensions, epochs, rate, use_bias, decay, calibration_share, contrast)
     model.blank = blank
     if use_bias:  # the sample is balanced, the table is not: move the log odds by the difference
         sampled = found["label"].value_counts()
@@ -131,8 +144,18 @@ def train(rows: DataFrame, text: str, label: str, sizes: tuple[int, ...], per_la
     return model
 
 
+def _contrasts(buckets: list, target: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """How unevenly each bucket is spread over the labels: the log ratio of its largest to its smallest share of texts."""
+    rates = []
+    for label in np.unique(target[rows]):
+        own = rows[target[rows] == label]
+        held = np.bincount(np.concatenate([buckets[i] for i in own]), minlength=size + 1)[:size]
+        rates.append((held + 1) / (len(own) + 2))
+    return np.log(np.max(rates, axis=0) / np.min(rates, axis=0))
+
+
 def _fit(found: pd.DataFrame, labels: list, sizes, dimensions, epochs, rate, use_bias, decay,
-         calibration_share) -> SubwordModel:
+         calibration_share, contrast=False) -> SubwordModel:
     random = np.random.default_rng(11)
     order = random.permutation(len(found))
     buckets = [np.frombuffer(x, np.int32) for x in found["buckets"]]
@@ -154,6 +177,8 @@ def _fit(found: pd.DataFrame, labels: list, sizes, dimensions, epochs, rate, use
         known = place[own] < len(common)
         buckets[i] = np.append(place[own[known]], len(common)).astype(np.int32)
         shares[i] = np.append(shares[i][known], 0).astype(np.float32)
+    gains = np.append(_contrasts(buckets, target, order, len(common)) if contrast else np.ones(len(common)), 0).astype(np.float32)
+    shares = [part * gains[own] for own, part in zip(buckets, shares, strict=True)]
     vectors = random.normal(0, 0.1, (len(common) + 1, dimensions)).astype(np.float32)
     weights = random.normal(0, 0.5, (dimensions, len(labels))).astype(np.float32)
     bias = np.zeros(len(labels), np.float32)
@@ -188,5 +213,5 @@ def _fit(found: pd.DataFrame, labels: list, sizes, dimensions, epochs, rate, use
         loss = lambda t: -np.log(softmax(scores / t)[np.arange(len(held)), target[held]] + 1e-12).mean()
         temperature = float(min(np.geomspace(0.25, 8, 41), key=loss))
     table = np.zeros((BUCKETS, len(labels)), np.float32)
-    table[common] = vectors[:-1] @ weights
+    table[common] = gains[:-1, None] * (vectors[:-1] @ weights)
     return SubwordModel(labels, table, bias.astype(np.float64), sizes, temperature)

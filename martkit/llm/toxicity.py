@@ -10,13 +10,18 @@ from martkit.llm import subwords
 from martkit.sources.tables import read_table
 
 SIZES = (3, 4, 5, 6)
+#: Labelled texts of each label to learn from.
+PER_LABEL = 2000
 
 
 def train_toxicity_model(rows: DataFrame, text: str = "text", label: str = "toxic",
-                         per_label: int = 2000) -> subwords.SubwordModel:
-    """Learns from rows labelled 0 or 1, about ``per_label`` of each; null labels are left out."""
+                         per_label: int = PER_LABEL, counts: dict | None = None) -> subwords.SubwordModel:
+    """Learns from rows labelled 0 or 1, about ``per_label`` of each; null labels are left out.
+
+    With the labels' ``counts``, the rows are the sample to learn from.
+    """
     return subwords.train(rows, text, label, SIZES, per_label, use_bias=True, rate=0.3, epochs=10,
-                          blank=100, decay=1e-5)
+                          blank=100, decay=1e-5, counts=counts, contrast=True)
 
 
 def toxicity_of(text: Column, model: subwords.SubwordModel) -> Column:
@@ -43,8 +48,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     held_out = lambda key: F.coalesce(F.crc32(key.cast("string").cast("binary")), F.lit(0)) % 5 == 0
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
-    known = documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-    model = train_toxicity_model(known)
+    known, counts = subwords.sampled_texts(documents.select("doc_id", "text"), labels, "doc_id", "toxic", PER_LABEL)
+    model = train_toxicity_model(known, counts=counts)
     return (documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                              toxicity_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

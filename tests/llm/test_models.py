@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -56,6 +57,39 @@ def test_misspelt_insults_are_found(spark):
     assert scores[0] < 0.5 < scores[1] and all(0 <= s <= 1 for s in scores)
 
 
+def test_few_insults_in_long_texts_are_learned_from_few_examples(spark):
+    r = random.Random(4)
+    insults = ["grobian", "schuft", "lump"]  # made up for the test
+    rows = [(_text(r, "xa", 300) + "".join(f" {x} " for x in r.sample(insults, 2)) * (i % 8 == 0), int(i % 8 == 0)) for i in range(320)]
+    frame = spark.createDataFrame(rows, "text string, toxic int")
+    model = toxicity.train_toxicity_model(frame.limit(240))
+    scored = frame.subtract(frame.limit(240)).select("toxic", (toxicity.toxicity_of(F.col("text"), model) >= 0.5).cast("int").alias("found"))
+    assert scored.where("toxic = 1").agg(F.avg("found")).first()[0] >= 0.8
+    assert scored.where("toxic = 0").agg(F.avg("found")).first()[0] <= 0.05
+
+
+def test_the_sample_is_drawn_from_labels_before_texts_are_read(spark):
+    documents = spark.range(1000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    labels = spark.range(900).selectExpr("id AS doc_id", "cast(id % 9 = 0 AS int) AS toxic")
+    known, counts = subwords.sampled_texts(documents, labels, "doc_id", "toxic", 50)
+    rows = known.collect()
+    assert counts == {0: 800, 1: 100} and 50 < len(rows) <= 200
+    assert all(x.text == f"text {x.doc_id}" and x.toxic == int(x.doc_id % 9 == 0) for x in rows)
+    assert "SortMergeJoin" not in known._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_pair_term_equals_the_sum_over_all_pairs():
+    random_ = np.random.default_rng(1)
+    model = quality.QualityModel(0.3, random_.normal(size=9), random_.normal(size=(9, 3)))
+    rows, ids, x = np.array([0, 0, 0, 2, 2]), np.array([1, 4, 7, 0, 8]), random_.normal(size=5)
+    expected = []
+    for row in range(3):
+        own = [(ids[i], x[i]) for i in range(5) if rows[i] == row]
+        pairs = sum(model.factors[a] @ model.factors[b] * u * v for k, (a, u) in enumerate(own) for b, v in own[k + 1:])
+        expected.append(0.3 + sum(model.weights[a] * u for a, u in own) + pairs)
+    assert np.allclose(model.scores(rows, ids, x, 3), expected)
+
+
 def test_quality_by_structure(spark):
     r = random.Random(3)
     rows = [(" ".join([_text(r, "xa", 1)] * 30) if i % 2 else _text(r, "xa"), 1 - i % 2, None if i % 5 else 7) for i in range(300)]
