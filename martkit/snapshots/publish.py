@@ -1,16 +1,18 @@
 """Versioned Parquet tables: immutable runs, a live name switched in one step, history, retention.
 
-Layout. Every run of a table is a folder ``<root>/run_id=<id>/`` (with ``<column>=<value>/``
-sub-folders when the table is partitioned). One catalog table, partitioned by ``run_id`` and then
-the caller's partition columns, holds all runs over ``<root>``: it is the history table when the
-caller names one, and a private ``<table>__runs`` table otherwise. The live name is a view pinned to
-one run, so switching readers to a new run is a single ``CREATE OR REPLACE VIEW``; a run's data is
-written once and never copied into history.
-
-Run ids look like ``YYYYMMDD_HHMM`` and default to the current UTC minute. Publishing an id that
-already exists is an error unless ``overwrite=True``; an overwrite of the live run is staged first,
-so the live name always shows a whole run. Retention keeps the ``keep`` newest runs by descending
-id text, counted as runs (not partitions), and never removes the live run.
+Layout. Every attempt to publish a run writes a folder of its own, ``<root>/run_id=<id>/<attempt>/``
+(with ``<column>=<value>/`` sub-folders when the table is partitioned). One catalog table, partitioned by
+``run_id`` and then the caller's partition columns, holds all runs: it is the history table when the caller names one, and a
+private ``<table>__runs`` table otherwise. The catalog points each partition to its attempt's folder, so
+files that failed or expired attempts left in storage never show in a table. The live name is a view
+pinned to one run, so switching readers to a new run is a single ``CREATE OR REPLACE VIEW``; a run's data
+is written once and never copied into history.
+
+Run ids look like ``YYYYMMDD_HHMM`` and default to the current UTC minute. Publishing an id that the
+catalog holds is an error unless ``overwrite=True``. A run is entered in the catalog only when all its
+files are written, by one statement that fails if the id has been entered meanwhile: of several jobs
+publishing the same id at once, one wins and the others are refused. Retention keeps the ``keep`` newest
+runs by descending id text, counted as runs (not partitions), and never removes the live run.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ import datetime as dt
 import re
 import uuid
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +40,12 @@ PROP_ROOT = "martkit.root"
 PROP_PARTITIONS = "martkit.partition_by"
 
 
-OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
-# Run folders written by this process: the only ones that retention deletes from storage.
-_made: set[str] = set()
+# Attempts written by this process, by table root and run id, and run folders it made for them: the only
+# folders that it deletes from storage.
+_made: dict[tuple[str, str], list[str]] = {}
+_made_run_folders: set[str] = set()
+# Partitions entered or removed by one statement.
+BATCH = 500
 
 
 class RunExistsError(RuntimeError):
@@ -84,17 +90,15 @@ def _column_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _partition_specs(spark: SparkSession, runs_table: str) -> list[list[tuple[str, str]]]:
-    """Full partition specs of the runs table, values unescaped (catalog metadata, not data)."""
-    rows = spark.sql(f"SHOW PARTITIONS {_quote_name(runs_table)}").collect()
-    specs = []
-    for row in rows:
-        spec = []
-        for part in row[0].split("/"):
-            key, _, value = part.partition("=")
-            spec.append((unquote(key), unquote(value)))
-        specs.append(spec)
-    return specs
+def _partitions(spark: SparkSession, table: str, run_id: str) -> list[tuple[tuple[str, str], ...]]:
+    """The full partition specs of one run, values unescaped (catalog metadata, not data)."""
+    rows = spark.sql(f"SHOW PARTITIONS {_quote_name(table)} PARTITION (`{RUN_COLUMN}` = {_sql_string(run_id)})").collect()
+    parts = [[part.partition("=") for part in row[0].split("/")] for row in rows]
+    return [tuple((unquote(key), unquote(value)) for key, _, value in spec) for spec in parts]
+
+
+def _partition_sql(spec: tuple[tuple[str, str], ...]) -> str:
+    return "PARTITION (" + ", ".join(f"`{k}` = {_sql_string(v)}" for k, v in spec) + ")"
 
 
 def describe(spark: SparkSession, name: str) -> VersionedTable | None:
@@ -126,8 +130,14 @@ def _create_runs_table(spark: SparkSession, vt: VersionedTable, schema: T.Struct
     partitions = ", ".join(f"`{c}`" for c in (RUN_COLUMN, *vt.partition_by))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote_name(vt.runs_table)} ({_column_ddl(columns)}) "
               f"USING parquet PARTITIONED BY ({partitions}) LOCATION {_sql_string(vt.root)}")
-    if any(c.startswith(f"{RUN_COLUMN}=") for c in storage.child_folders(spark, vt.root)):
-        spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} RECOVER PARTITIONS")
+    if vt.partition_by:  # its partitions are the run ids alone, so that one statement claims an id
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote_name(_ids_table(vt))} (`n` int, `{RUN_COLUMN}` string) "
+                  f"USING parquet PARTITIONED BY (`{RUN_COLUMN}`) LOCATION {_sql_string(vt.root + '/_ids')}")
+
+
+def _ids_table(vt: VersionedTable) -> str:
+    """The table whose partitions are exactly the run ids."""
+    return f"{vt.runs_table}__ids" if vt.partition_by else vt.runs_table
 
 
 def table_columns(spark: SparkSession, vt: VersionedTable) -> T.StructType:
@@ -148,32 +158,93 @@ def _switch_live(spark: SparkSession, vt: VersionedTable, run_id: str, source_sq
 
 
 def _run_exists(spark: SparkSession, vt: VersionedTable, run_id: str) -> bool:
-    if storage.exists(spark, f"{vt.root}/{RUN_COLUMN}={run_id}"):
-        return True
-    if live_run_id(spark, vt.name) == run_id:
-        return True
-    return any(spec[0] == (RUN_COLUMN, run_id) for spec in _partition_specs(spark, vt.runs_table))
-
-
-def _insert_run(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id: str) -> None:
-    view = f"_martkit_publish_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    mode = spark.conf.get(OVERWRITE_MODE, None)
-    spark.conf.set(OVERWRITE_MODE, "static")  # all partitions of the run are replaced, also those without new rows
+    return bool(_partitions(spark, _ids_table(vt), run_id))
+
+
+def _write(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id: str) -> str:
+    """Write an attempt to a folder of its own and return it."""
+    run_folder = f"{vt.root}/{RUN_COLUMN}={run_id}"
+    folder = f"{run_folder}/{uuid.uuid4().hex[:12]}"
+    if not storage.exists(spark, run_folder):
+        _made_run_folders.add(run_folder)
+    _made.setdefault((vt.root, run_id), []).append(folder)
+    writer = df.write.partitionBy(*vt.partition_by) if vt.partition_by else df.write
+    writer.parquet(folder)
+    return folder
+
+
+def _leaves(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> dict[tuple[tuple[str, str], ...], str]:
+    """The partition specs of a written run and their folders."""
+    found = {((RUN_COLUMN, run_id),): folder}
+    for column in vt.partition_by:
+        found = {(*spec, (column, unquote(name.partition("=")[2]))): f"{path}/{name}" for spec, path in found.items()
+                 for name in storage.child_folders(spark, path) if name.startswith(f"{quote(column, safe='')}=") or name.startswith(f"{column}=")}
+    return found
+
+
+def _add(spark: SparkSession, table: str, leaves: dict[tuple[tuple[str, str], ...], str]) -> None:
+    clauses = [f"{_partition_sql(spec)} LOCATION {_sql_string(path)}" for spec, path in leaves.items()]
+    for at in range(0, len(clauses), BATCH):
+        spark.sql(f"ALTER TABLE {_quote_name(table)} ADD {' '.join(clauses[at:at + BATCH])}")
+
+
+def _drop(spark: SparkSession, table: str, specs: list[tuple[tuple[str, str], ...]]) -> None:
+    clauses = [_partition_sql(spec) for spec in specs]
+    for at in range(0, len(clauses), BATCH):
+        spark.sql(f"ALTER TABLE {_quote_name(table)} DROP IF EXISTS {', '.join(clauses[at:at + BATCH])}")
+
+
+def _enter(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> None:
+    """Enter a written run in the catalog; refused if the id has been entered in the meantime."""
+    leaves = _leaves(spark, vt, run_id, folder)
     try:
+        if vt.partition_by:
+            _add(spark, _ids_table(vt), {((RUN_COLUMN, run_id),): f"{vt.root}/_ids/{run_id}"})
+        _add(spark, vt.runs_table, leaves)
+    except AnalysisException as error:
+        if error.getCondition() != "PARTITIONS_ALREADY_EXIST":
+            raise
+        _forget(spark, vt, run_id, [folder])
+        raise RunExistsError(f"run {run_id} of {vt.name} was published by another job at the same time") from error
+
+
+def _replace(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> None:
+    """Point an existing run to a new folder.
+
+    An unpartitioned run moves in one statement. For a partitioned live run, the live name shows the new
+    files through a table of their own until every partition has moved.
+    """
+    old, new = _partitions(spark, vt.runs_table, run_id), _leaves(spark, vt, run_id, folder)
+    staged = None
+    if vt.partition_by and live_run_id(spark, vt.name) == run_id:
+        staged = f"{vt.runs_table}__{uuid.uuid4().hex[:12]}"
         columns = table_columns(spark, vt)
-        data_cols = [f.name for f in columns.fields if f.name not in vt.partition_by]
-        select = ", ".join(f"`{c}`" for c in (*data_cols, *vt.partition_by))
-        spec = ", ".join([f"`{RUN_COLUMN}` = {_sql_string(run_id)}"] + [f"`{c}`" for c in vt.partition_by])
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote_name(vt.runs_table)} PARTITION ({spec}) "
-                  f"SELECT {select} FROM `{view}`")
-        _made.add(f"{vt.root}/{RUN_COLUMN}={run_id}")
-    finally:
-        if mode is None:
-            spark.conf.unset(OVERWRITE_MODE)
-        else:
-            spark.conf.set(OVERWRITE_MODE, mode)
-        spark.catalog.dropTempView(view)
+        spark.sql(f"CREATE TABLE {_quote_name(staged)} ({_column_ddl(columns)}) USING parquet PARTITIONED BY "
+                  f"({', '.join(f'`{c}`' for c in vt.partition_by)}) LOCATION {_sql_string(folder)}")
+        _add(spark, staged, {spec[1:]: path for spec, path in new.items()})
+        _switch_live(spark, vt, run_id, f"SELECT {', '.join(f'`{c}`' for c in columns.names)} FROM {_quote_name(staged)}")
+    for spec in [s for s in old if s in new]:
+        spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} {_partition_sql(spec)} SET LOCATION {_sql_string(new[spec])}")
+    _add(spark, vt.runs_table, {spec: path for spec, path in new.items() if spec not in old})
+    _drop(spark, vt.runs_table, [spec for spec in old if spec not in new])
+    if staged:
+        _switch_live(spark, vt, run_id)
+        spark.sql(f"DROP TABLE {_quote_name(staged)}")  # only the name: the files are the run's
+    _forget(spark, vt, run_id, [f for f in _made.get((vt.root, run_id), []) if f != folder])
+
+
+def _forget(spark: SparkSession, vt: VersionedTable, run_id: str, folders: list[str]) -> None:
+    """Delete attempts that this process wrote and no table points to any more.
+
+    The run's own folder goes too if this process made it and no other attempt is left in it.
+    """
+    own, run_folder = _made.get((vt.root, run_id), []), f"{vt.root}/{RUN_COLUMN}={run_id}"
+    for folder in [f for f in folders if f in own]:
+        storage.delete_folder(spark, folder)
+        own.remove(folder)
+    if run_folder in _made_run_folders and not storage.child_folders(spark, run_folder):
+        storage.delete_folder(spark, run_folder)
+        _made_run_folders.discard(run_folder)
 
 
 def _shape(df: DataFrame, vt: VersionedTable, files: int | None) -> DataFrame:
@@ -215,19 +286,12 @@ def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
     exists = _run_exists(spark, vt, run_id)
     if exists and not overwrite:
         raise RunExistsError(f"run {run_id} of {name} exists; pass overwrite=True to replace it")
-    shaped = _shape(conformed, vt, files)
-    if exists and live_run_id(spark, name) == run_id:
-        staged = f"{root}/_staging_{run_id}_{uuid.uuid4().hex[:8]}"
-        shaped.write.parquet(staged)
-        cols = ", ".join(f"`{f.name}`" for f in table_columns(spark, vt).fields)
-        _switch_live(spark, vt, run_id, f"SELECT {cols} FROM parquet.`{staged}`")
-        # if rewriting the run fails, the live name goes on showing the staged files, which stay
-        _insert_run(spark, vt, _shape(spark.read.parquet(staged), vt, files), run_id)
-        _switch_live(spark, vt, run_id)
-        storage.delete_folder(spark, staged)
+    folder = _write(spark, vt, _shape(conformed, vt, files), run_id)
+    if exists:
+        _replace(spark, vt, run_id, folder)
     else:
-        _insert_run(spark, vt, shaped, run_id)
-        _switch_live(spark, vt, run_id)
+        _enter(spark, vt, run_id, folder)
+    _switch_live(spark, vt, run_id)
     if keep is not None:
         expire(spark, name, keep)
     return run_id
@@ -241,9 +305,9 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
 
     ``df`` carries each row's run id in ``run_column``. The end state equals publishing the runs
     one by one with retention ``keep``: the live name shows the largest new run, and only the
-    ``keep`` newest runs (plus the live one) remain. All new runs are appended by one
-    dynamic-partition insert, so the cost is one pass over the input instead of one job per run, and
-    earlier runs aren't touched. Runs that exist are published again one by one. Returns the run ids.
+    ``keep`` newest runs (plus the live one) remain. All new runs are written by one job to
+    ``<root>/runs-<token>/run_id=<id>/``, so the cost is one pass over the input instead of one job per
+    run, and earlier runs aren't touched. Runs that exist are published again one by one. Returns the run ids.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
@@ -260,8 +324,7 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
     data_schema = schema or T.StructType([f for f in df.schema.fields if f.name != run_column])
     if not spark.catalog.tableExists(vt.runs_table):
         _create_runs_table(spark, vt, data_schema)
-    existing = set(run_ids(spark, vt))
-    repeated = sorted(existing & set(new_ids))
+    repeated = [r for r in new_ids if _run_exists(spark, vt, r)]
     if repeated and not overwrite:
         raise RunExistsError(f"runs {repeated} of {name} exist; pass overwrite=True to replace them")
     live = new_ids[-1]
@@ -273,13 +336,16 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
     rows = conform(df.withColumnRenamed(run_column, "_run"),
                    T.StructType(list(columns.fields) + [T.StructField("_run", T.StringType())]),
                    on_extra=on_extra, on_missing=on_missing)
-    rows = rows.where(F.col("_run").isin([r for r in new_ids if r not in repeated]))
-    data_cols = [f.name for f in columns.fields if f.name not in vt.partition_by]
-    ordered = rows.select(*[F.col(c) for c in data_cols], F.col("_run").alias(RUN_COLUMN),
-                          *[F.col(c) for c in vt.partition_by])
-    shaped = ordered.hint("rebalance", RUN_COLUMN, *vt.partition_by)
-    shaped.write.insertInto(vt.runs_table)
-    _made.update(f"{root}/{RUN_COLUMN}={r}" for r in new_ids)
+    fresh = [r for r in new_ids if r not in repeated]
+    shaped = (rows.where(F.col("_run").isin(fresh)).withColumnRenamed("_run", RUN_COLUMN)
+              .hint("rebalance", RUN_COLUMN, *vt.partition_by))
+    batch = f"{root}/runs-{uuid.uuid4().hex[:12]}"
+    shaped.write.partitionBy(RUN_COLUMN, *vt.partition_by).parquet(batch)
+    written = set(storage.child_folders(spark, batch))
+    for run_id in fresh:
+        if f"{RUN_COLUMN}={run_id}" in written:  # a run without rows leaves no folder
+            _made.setdefault((root, run_id), []).append(f"{batch}/{RUN_COLUMN}={run_id}")
+            _enter(spark, vt, run_id, f"{batch}/{RUN_COLUMN}={run_id}")
     _switch_live(spark, vt, live)
     expire(spark, name, keep)
     return new_ids
@@ -287,16 +353,16 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
 
 def run_ids(spark: SparkSession, vt: VersionedTable) -> list[str]:
     """Valid run ids that the catalog knows; folders of runs that were never finished don't count."""
-    ids = {spec[0][1] for spec in _partition_specs(spark, vt.runs_table) if spec and spec[0][0] == RUN_COLUMN}
+    ids = [unquote(row[0].partition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {_quote_name(_ids_table(vt))}").collect()]
     return sorted(i for i in ids if RUN_ID_PATTERN.match(i))
 
 
 def expire(spark: SparkSession, name: str, keep: int, dry_run: bool = False) -> list[str]:
     """Remove all but the ``keep`` newest runs (by descending id text) of a versioned table.
 
-    The live run always survives. Expired runs lose their catalog partitions. Their folder
-    ``<root>/run_id=<id>`` is deleted if this process wrote it; folders of earlier processes are left
-    to the storage's own lifecycle rules. Returns the removed ids.
+    The live run always survives. Expired runs lose their catalog partitions, and their ids count as
+    unused. Folders that this process wrote are deleted; those of earlier processes are left to the
+    storage's own lifecycle rules and show in no table. Returns the removed ids.
     """
     if keep < 1:
         raise ValueError("keep must be at least 1")
@@ -308,14 +374,11 @@ def expire(spark: SparkSession, name: str, keep: int, dry_run: bool = False) ->
     expired = [r for r in newest_first[keep:] if r != live]
     if dry_run:
         return expired
-    specs = _partition_specs(spark, vt.runs_table)
-    gone = ["PARTITION (" + ", ".join(f"`{k}` = {_sql_string(v)}" for k, v in spec) + ")"
-            for spec in specs if spec[0][0] == RUN_COLUMN and spec[0][1] in expired]
-    for at in range(0, len(gone), 500):
-        spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} DROP IF EXISTS {', '.join(gone[at:at + 500])}")
-    for folder in {f"{vt.root}/{RUN_COLUMN}={rid}" for rid in expired} & _made:
-        storage.delete_folder(spark, folder)
-        _made.discard(folder)
+    for run_id in expired:
+        _drop(spark, vt.runs_table, _partitions(spark, vt.runs_table, run_id))
+        if vt.partition_by:
+            _drop(spark, _ids_table(vt), [((RUN_COLUMN, run_id),)])
+        _forget(spark, vt, run_id, list(_made.get((vt.root, run_id), [])))
     return expired
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from hypothesis import given, settings
@@ -112,15 +115,15 @@ def test_backfill_in_one_job_equals_publishing_run_by_run(spark, tmp_path):
     for table in ("", "_h"):
         assert _rows(spark.table(one_by_one[1] + table)) == _rows(spark.table(together[1] + table))
     assert S.live_run_id(spark, together[1]) == runs[-1]
-    assert sorted(d for d in os.listdir(together[0]) if d.startswith("run_id=")) == \
-        sorted(d for d in os.listdir(one_by_one[0]) if d.startswith("run_id="))
+    for root, _ in (one_by_one, together):  # expired runs leave no files
+        assert {d[7:] for _, folders, _ in os.walk(root) for d in folders if d.startswith("run_id=") and "_ids" not in _} == set(runs[2:])
 
 
 def test_file_count_is_kept_or_left_to_adaptive_sizing(spark, place):
     root, name, _ = place
     df = spark.range(200).selectExpr("cast(id as int) as id", "cast(id as string) as amount", "'x' as brand")
     S.publish(df, name, root, run_id="20240101_0900", files=7)
-    parts = [f for f in os.listdir(os.path.join(root, "run_id=20240101_0900")) if f.endswith(".parquet")]
+    parts = glob.glob(f"{root}/run_id=20240101_0900/*/*.parquet")
     assert len(parts) == 7
     S.publish(df, name, root, run_id="20240101_1000", files=None)
     assert spark.table(name).count() == 200
@@ -171,7 +174,7 @@ def test_profile_table_keeps_the_layout(spark, sf001, tmp_path):
     assert [f.dataType for f in table.schema.fields] == [f.dataType for f in P.PROFILE_TABLE.fields]
     assert view.columns == ["external_id", "email", "created_at", "random_bucket", "total_revenue", "zip_code",
                             "n_campaigns", "n_events", "brand"]
-    files = [f for f in os.listdir(tmp_path / "stg" / "run_id=20260101_0000") if f.endswith(".parquet")]
+    files = glob.glob(f"{tmp_path}/stg/run_id=20260101_0000/*/*.parquet")
     assert len(files) == 200
 
 
@@ -199,22 +202,74 @@ def test_a_failed_overwrite_leaves_the_live_table_whole(spark, place, monkeypatc
         raise OSError("storage is full")  # made up for the test
 
     with monkeypatch.context() as m, pytest.raises(OSError):
-        m.setattr(S, "_insert_run", fails)
+        m.setattr(S, "_replace", fails)
         S.publish(_df(spark, [(2, "2", "y")]), name, root, run_id="20240101_0900", overwrite=True)
-    assert _rows(spark.table(name)) == [(2, "2", "y")]
+    assert _rows(spark.table(name)) == [(1, "1", "x")]
 
 
-@pytest.mark.parametrize("mode", ["static", "dynamic"])
-def test_overwriting_replaces_all_partitions_of_the_run(spark, place, mode):
+def test_a_partitioned_overwrite_that_stops_midway_leaves_the_live_table_whole(spark, place, monkeypatch):
+    root, name, hist = place
+    S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900")
+
+    def fails(*_):
+        raise OSError("the job was stopped")  # made up for the test
+
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(S, "_drop", fails)
+        S.publish(_df(spark, [(3, "3", "y"), (4, "4", "z")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900", overwrite=True)
+    assert _rows(spark.table(name)) == [(3, "3", "y"), (4, "4", "z")]
+
+
+def test_overwriting_replaces_all_partitions_of_the_run(spark, place):
+    root, name, hist = place
+    S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900")
+    S.publish(_df(spark, [(3, "3", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900", overwrite=True)
+    assert _rows(spark.table(name)) == [(3, "3", "y")] and _rows(spark.table(hist)) == [(3, "3", "20240101_0900", "y")]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["brand"]])
+def test_an_expired_run_of_an_earlier_process_comes_back_with_its_new_rows_only(spark, place, partition_by):
+    root, name, hist = place
+    runs = ["20240101_0000", "20240201_0000", "20240301_0000"]
+    for run in runs:
+        S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=partition_by, run_id=run, keep=None)
+    S._made.clear(), S._made_run_folders.clear()  # as in a later process
+    for value in ("5", "6"):
+        S.expire(spark, name, keep=2)
+        S.publish(_df(spark, [(3, value, "x")]), name, root, history=hist, partition_by=partition_by, run_id=runs[0], keep=3)
+        assert _rows(S.rows_per_run(spark, name)) == [(runs[0], 1), (runs[1], 2), (runs[2], 2)]
+        assert _rows(spark.table(name)) == [(3, value, "x")]
+        S.publish(_df(spark, [(9, "9", "x")]), name, root, history=hist, partition_by=partition_by, run_id=runs[2], keep=2, overwrite=True)
+        S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=partition_by, run_id=runs[2], keep=2, overwrite=True)
+    S.expire(spark, name, keep=2)
+    later = spark.createDataFrame([(4, "4", "x", runs[0])], "id int, amount string, brand string, run string")
+    S.publish_runs(later, name, root, [runs[0]], run_column="run", history=hist, partition_by=partition_by, keep=3)
+    assert _rows(S.read_run(spark, name, runs[0])) == [(4, "4", "x")]
+
+
+@pytest.mark.parametrize("partition_by", [[], ["brand"]])
+def test_of_two_publishers_of_a_run_one_wins(spark, place, monkeypatch, partition_by):
     root, name, hist = place
-    spark.conf.set(S.OVERWRITE_MODE, mode)
-    try:
-        S.publish(_df(spark, [(1, "1", "x"), (2, "2", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900")
-        S.publish(_df(spark, [(3, "3", "y")]), name, root, history=hist, partition_by=["brand"], run_id="20240101_0900", overwrite=True)
-        assert _rows(spark.table(name)) == [(3, "3", "y")]
-        assert spark.conf.get(S.OVERWRITE_MODE) == mode
-    finally:
-        spark.conf.unset(S.OVERWRITE_MODE)
+    S.publish(_df(spark, [(0, "0", "x")]), name, root, history=hist, partition_by=partition_by, run_id="20240101_0000")
+    both_found_it_unused, look = threading.Barrier(2, timeout=60), S._run_exists
+
+    def looked(*args):
+        found = look(*args)
+        both_found_it_unused.wait()
+        return found
+
+    def one(value):
+        try:
+            return S.publish(_df(spark, [(value, "1", f"b{value}")]), name, root, history=hist, partition_by=partition_by, run_id="20240201_0000")
+        except S.RunExistsError:
+            return None
+
+    monkeypatch.setattr(S, "_run_exists", looked)
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(one, [1, 2]))
+    winner = [value for value, result in zip([1, 2], results) if result]
+    assert len(winner) == 1
+    assert _rows(spark.table(name)) == [(winner[0], "1", f"b{winner[0]}")] and spark.table(hist).count() == 2
 
 
 def test_unfinished_folders_are_no_runs_and_map_columns_work(spark, place):
