@@ -6,14 +6,15 @@ each record onto the target table in a single projection over a VARIANT form of
 * a target column takes the record's top-level value of the same (case-sensitive) name, as text,
   even when that value is JSON null;
 * otherwise a member of the ``custom_attributes`` object of that name fills it ("promotion");
-  timestamp columns parse ISO-8601 text, and a NULL promoted value becomes the epoch when the batch
-  knows that attribute at all;
+  timestamp columns parse ISO-8601 text, and a NULL or absent value becomes the epoch if any record of
+  the batch has that attribute, even as null;
 * ``user_aliases`` becomes JSON text of its non-empty list when the target has such a column;
 * every other non-NULL top-level value lands in the overflow column as one JSON object, with
   ``custom_attributes`` reduced to its unmapped non-NULL members and ``custom_events`` elements
   reduced to name, first and last.
 
-Nothing leaves the JVM; the only other jobs are existence tests for the promoted timestamp attributes.
+Nothing leaves the JVM. For each timestamp column, an existence test or, for several batches at once, an
+aggregate of one row a batch finds out whether the batch has the attribute.
 """
 
 from __future__ import annotations
@@ -61,13 +62,25 @@ def _member_struct(v: Column, members: tuple[str, ...]) -> Column:
     return F.when(F.is_variant_null(v), F.lit(None)).otherwise(F.to_variant_object(F.struct(*fields)))
 
 
+def _known_attributes(staged: DataFrame, names: list[str], by_batch: bool) -> tuple[DataFrame, dict[str, Column]]:
+    """Whether each record's batch has the named attributes, as columns of the returned frame."""
+    has = {n: F.coalesce(F.map_contains_key("_attrs", n), F.lit(False)) for n in names}
+    if not by_batch or not names:
+        return staged, {n: F.lit(not staged.where(found).isEmpty()) for n, found in has.items()}
+    seen = staged.groupBy(F.col("_batch").alias("_of")).agg(*[F.max(found).alias(f"_seen_{n}") for n, found in has.items()])
+    joined = staged.join(F.broadcast(seen), F.col("_batch").eqNullSafe(F.col("_of")))  # one row a batch
+    return joined, {n: F.col(f"_seen_{n}") for n in names}
+
+
 def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj",
-                  overflow: str | None = "data_json") -> DataFrame:
+                  overflow: str | None = "data_json", batch: str | None = None) -> DataFrame:
     """Map VARIANT records (one JSON object per row in ``obj_col``) onto ``target``.
 
-    A promoted timestamp that is null or absent becomes the epoch. Columns come out in the target's order and types. The record is turned
-    into a map once, and each value's text once, in staged projections, so no conversion is
-    repeated for every column that uses it.
+    All records are one batch unless ``batch`` names a column that tells batches apart; it is then kept
+    as the first column. A promoted timestamp that is null or absent becomes the epoch in batches that
+    know the attribute and stays NULL in others. Columns come out in the target's order and types. The
+    record is turned into a map once, and each value's text once, in staged projections, so no conversion
+    is repeated for every column that uses it.
     """
     names = target.fieldNames()
     if overflow is not None and overflow not in names:
@@ -75,22 +88,25 @@ def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj"
     mapped = [n for n in names if n != overflow]
     plain = [f for f in target.fields if f.name not in (overflow, ALIASES)]
 
-    staged = objects.select(_as_map(F.col(obj_col)).alias("_rec"))
-    staged = staged.select("_rec", _as_map(F.col("_rec").getItem(ATTRIBUTES)).alias("_attrs"),
+    kept = [] if batch is None else [F.col(batch).alias("_batch")]
+    staged = objects.select(*kept, _as_map(F.col(obj_col)).alias("_rec"))
+    kept = kept and ["_batch"]
+    staged = staged.select(*kept, "_rec", _as_map(F.col("_rec").getItem(ATTRIBUTES)).alias("_attrs"),
                            _as_array(F.col("_rec").getItem(ALIASES)).alias("_aliases"))
+    staged, known = _known_attributes(staged, [f.name for f in plain if isinstance(f.dataType, T.TimestampType)], bool(kept))
     texts = []
     for f in plain:
         texts += [F.coalesce(F.map_contains_key("_rec", f.name), F.lit(False)).alias(f"_has_{f.name}"),
                   variant_text(F.col("_rec").getItem(f.name)).alias(f"_top_{f.name}"),
                   variant_text(F.col("_attrs").getItem(f.name)).alias(f"_attr_{f.name}")]
-    staged = staged.select("_rec", "_attrs", "_aliases", *texts)
+    staged = staged.select(*kept, "_rec", "_attrs", "_aliases", *texts, *[flag.alias(f"_known_{n}") for n, flag in known.items()])
 
     cols = {}
     for f in plain:
         name, dtype = f.name, f.dataType
         promoted_text = F.col(f"_attr_{name}")
         if isinstance(dtype, T.TimestampType):
-            promoted = parse_iso_or_epoch(promoted_text)
+            promoted = F.when(F.col(f"_known_{name}"), parse_iso_or_epoch(promoted_text))
         else:
             promoted = _typed(promoted_text, dtype)
         value = F.when(F.col(f"_has_{name}"), _typed(F.col(f"_top_{name}"), dtype)).otherwise(promoted)
@@ -119,4 +135,4 @@ def fit_to_target(objects: DataFrame, target: T.StructType, obj_col: str = "obj"
             pieces.append(F.when(F.size(aliases) > 0, F.create_map(F.lit(ALIASES), F.to_variant_object(alias_items)))
                           .otherwise(F.create_map().cast("map<string,variant>")))
         cols[overflow] = F.to_json(F.map_concat(*pieces)).alias(overflow)
-    return staged.select(*[cols[n] for n in names])
+    return staged.select(*[F.col(c).alias(batch) for c in kept], *[cols[n] for n in names])

@@ -297,12 +297,16 @@ def profile_latest_merge(spark: SparkSession, folder: str) -> DataFrame:
     return cur.select("external_id", "dt", "line_id", *P.profile_summary_columns(cur)[1:])
 
 
+def usable_push_tokens() -> Column:
+    """A profile's push tokens that take notifications."""
+    return F.filter("push_tokens", lambda t: t.isNotNull() & (t["notifications_enabled"] == F.lit(True))
+                    & t["token"].isNotNull() & (t["token"] != ""))
+
+
 def push_reachable_users(spark: SparkSession, folder: str) -> DataFrame:
     """Current, installed profiles with at least one enabled push token, and how many."""
     cur = current_profiles(spark, folder, ("external_id", "uninstalled_at", "push_tokens")).where(F.col("uninstalled_at").isNull())
-    usable = F.filter("push_tokens", lambda t: t.isNotNull() & (t["notifications_enabled"] == F.lit(True))
-                      & t["token"].isNotNull() & (t["token"] != ""))
-    counted = cur.select("external_id", F.size(usable).cast("bigint").alias("n_tokens"))
+    counted = cur.select("external_id", F.size(usable_push_tokens()).cast("bigint").alias("n_tokens"))
     return counted.where(F.col("n_tokens") > 0)
 
 

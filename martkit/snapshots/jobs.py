@@ -8,16 +8,20 @@ Jobs return the live table read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martkit.plans import reach_reports
-from martkit.plans.ingest_reports import ADDRESS_TABLE
+from martkit.plans import reach, reach_reports
+from martkit.plans.ingest_reports import ADDRESS_TABLE, FLEXIBLE_TARGET
 from martkit.operators.conform import conform
+from martkit.operators.overflow import fit_to_target
 from martkit.session import checkpoint_root
 from martkit.snapshots import publish as S
+from martkit.snapshots.changes import run_changes
 from martkit.sources import profiles as P
 from martkit.sources.tables import SourceTables
 
@@ -106,25 +110,86 @@ def delivery_reach_publish(spark: SparkSession, folder: str, run_id: str = REPOR
     return spark.table(name)
 
 
+def by_export_date(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines of dated export files with ``_run``, the run id ``YYYYMMDD_0000`` of their date, and all run ids.
+
+    The ids are an aggregate over the path column alone (one value per export date).
+    """
+    dated = P.with_export_date(lines).where(F.col("dt").isNotNull()).withColumn("_run", F.date_format("dt", "yyyyMMdd'_0000'"))
+    return dated, sorted(r["_run"] for r in dated.select("_run").distinct().collect())
+
+
 def replay_profile_exports(lines: DataFrame, name: str, root: str, history: str,
                            keep: int = DEFAULT_KEEP) -> list[str]:
     """Publish each export date of the profile lines as its own run ``YYYYMMDD_0000``, oldest first.
 
     Every date is parsed and published; retention then removes all but the ``keep`` newest runs. The
-    runs are written together by :func:`martkit.snapshots.publish.publish_runs`. The list of dates is
-    an aggregate over the path column alone (one value per export date).
+    runs are written together by :func:`martkit.snapshots.publish.publish_runs`.
     """
-    date_text = F.regexp_extract(F.col("source_path"), r"dt=(\d{4}-\d{2}-\d{2})", 1)
-    dated = lines.withColumn("_date", date_text).where(F.col("_date") != "")
-    dates = sorted(r["_date"] for r in dated.select("_date").distinct().collect())
-    run_of = {d: d.replace("-", "") + "_0000" for d in dates}
-    rows = P.with_brand(P.parse_profile_lines(dated, keep=("source_path", "_date")))
-    rows = rows.withColumn("_run", F.concat(F.regexp_replace("_date", "-", ""), F.lit("_0000")))
-    table_rows = rows.select(*P.PROFILE_TABLE.fieldNames(), "_run")
-    return S.publish_runs(table_rows, name, root, [run_of[d] for d in dates], run_column="_run",
+    dated, runs = by_export_date(lines)
+    rows = P.with_brand(P.parse_profile_lines(dated, keep=("source_path", "_run")))
+    return S.publish_runs(rows.select(*P.PROFILE_TABLE.fieldNames(), "_run"), name, root, runs, run_column="_run",
                           history=history, keep=keep, overwrite=True, schema=P.PROFILE_TABLE)
 
 
+def publish_profile_history(lines: DataFrame, name: str, root: str, history: str) -> list[str]:
+    """Publish each export date's records as a run of the profile history and expire none.
+
+    Beside the layout's fields each record keeps its place in the export: dt, line_id and record_pos.
+    """
+    dated, runs = by_export_date(lines)
+    rows = P.parse_profile_lines(dated, keep=("line_id", "dt", "_run"), with_position=True)
+    return S.publish_runs(rows, name, root, runs, run_column="_run", history=history, keep=None, overwrite=True)
+
+
+def profile_as_of(spark: SparkSession, folder: str, as_of: str = "2025-06-30", root: str | None = None,
+                  name: str | None = None) -> DataFrame:
+    """One profile per external id as it was on a date, from the history of all exports.
+
+    The filter on run ids keeps later exports from being read.
+    """
+    if root is None:
+        root, db = fresh_location(spark, "user_profile_record")
+        name = name or f"{db}.user_profile_record"
+    name = name or "crm_stage.user_profile_record"
+    publish_profile_history(SourceTables(spark, folder).profile_lines, name, root, f"{name}_history")
+    known = S.history(spark, name).where(F.col(S.RUN_COLUMN) <= as_of.replace("-", "") + "_0000").drop(S.RUN_COLUMN)
+    found = P.latest_per_key(known)
+    return found.select("external_id", "dt", "line_id", *P.profile_summary_columns(found)[1:])
+
+
+def load_export_days(lines: DataFrame, name: str, root: str, history: str, target: T.StructType = FLEXIBLE_TARGET) -> list[str]:
+    """Fit each export date's records onto the fixed ``target`` and add them to its history table.
+
+    Every date is a batch with a layout of its own and a run of the table, so dates can be loaded in any
+    order, together or apart, and a date that is loaded again replaces its rows.
+    """
+    dated, runs = by_export_date(lines)
+    fitted = fit_to_target(P.json_objects(dated, keep=("dt",)), target, batch="dt")
+    return S.publish_runs(fitted.withColumn("_run", F.date_format("dt", "yyyyMMdd'_0000'")), name, root, runs, run_column="_run",
+                          history=history, keep=None, overwrite=True)
+
+
+def reach_pairs_changes(spark: SparkSession, folder: str, earlier: str = "2025-01-01 00:00:00",
+                        later: str = reach_reports.REPORT_AS_OF, root: str | None = None, name: str | None = None) -> DataFrame:
+    """Delivery pairs added and removed between the reach of two dates, both published as runs with history.
+
+    The earlier run knows only the orders before its date.
+    """
+    if root is None:
+        root, db = fresh_location(spark, "reach_pairs")
+        name = name or f"{db}.reach_pairs"
+    name = name or "crm.reach_pairs"
+    runs = []
+    for as_of in (earlier, later):
+        tables = SourceTables(spark, folder)
+        if as_of == earlier:
+            tables.diner_order_agg = tables.diner_order_agg.where(F.col("last_order_date_ct") < reach.as_of_literal(as_of))
+        runs.append(dt.datetime.fromisoformat(as_of).strftime("%Y%m%d_%H%M"))
+        S.publish(reach.delivery_reach(tables, as_of), name, root, history=f"{name}_history", run_id=runs[-1], keep=None)
+    return run_changes(spark, name, *runs)
+
+
 def snapshot_replay_runs(spark: SparkSession, folder: str, root: str | None = None,
                          name: str | None = None) -> DataFrame:
     """Backfill the profile history one export date per run; (run_id, n_rows) of the kept runs."""

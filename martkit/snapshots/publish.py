@@ -167,13 +167,13 @@ def _write(spark: SparkSession, vt: VersionedTable, df: DataFrame, run_id: str)
     folder = f"{run_folder}/{uuid.uuid4().hex[:12]}"
     if not storage.exists(spark, run_folder):
         _made_run_folders.add(run_folder)
-    _made.setdefault((vt.root, run_id), []).append(folder)
+    remember(vt, run_id, folder)
     writer = df.write.partitionBy(*vt.partition_by) if vt.partition_by else df.write
     writer.parquet(folder)
     return folder
 
 
-def _leaves(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> dict[tuple[tuple[str, str], ...], str]:
+def partition_folders(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> dict[tuple[tuple[str, str], ...], str]:
     """The partition specs of a written run and their folders."""
     found = {((RUN_COLUMN, run_id),): folder}
     for column in vt.partition_by:
@@ -196,7 +196,7 @@ def _drop(spark: SparkSession, table: str, specs: list[tuple[tuple[str, str], ..
 
 def _enter(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> None:
     """Enter a written run in the catalog; refused if the id has been entered in the meantime."""
-    leaves = _leaves(spark, vt, run_id, folder)
+    leaves = partition_folders(spark, vt, run_id, folder)
     try:
         if vt.partition_by:
             _add(spark, _ids_table(vt), {((RUN_COLUMN, run_id),): f"{vt.root}/_ids/{run_id}"})
@@ -214,7 +214,7 @@ def _replace(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str)
     An unpartitioned run moves in one statement. For a partitioned live run, the live name shows the new
     files through a table of their own until every partition has moved.
     """
-    old, new = _partitions(spark, vt.runs_table, run_id), _leaves(spark, vt, run_id, folder)
+    old, new = _partitions(spark, vt.runs_table, run_id), partition_folders(spark, vt, run_id, folder)
     staged = None
     if vt.partition_by and live_run_id(spark, vt.name) == run_id:
         staged = f"{vt.runs_table}__{uuid.uuid4().hex[:12]}"
@@ -233,6 +233,31 @@ def _replace(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str)
     _forget(spark, vt, run_id, [f for f in _made.get((vt.root, run_id), []) if f != folder])
 
 
+def remember(vt: VersionedTable, run_id: str, folder: str) -> None:
+    """Note that this process writes a run's folder, so that it may delete it later."""
+    _made.setdefault((vt.root, run_id), []).append(folder)
+
+
+def move_partition(spark: SparkSession, vt: VersionedTable, spec: tuple[tuple[str, str], ...], folder: str) -> str:
+    """Point one partition of the runs table to another folder in one statement; the folder it had."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote_name(vt.runs_table)} {_partition_sql(spec)}").collect()
+    old = next(row["data_type"] for row in rows if row["col_name"] == "Location")
+    spark.sql(f"ALTER TABLE {_quote_name(vt.runs_table)} {_partition_sql(spec)} SET LOCATION {_sql_string(folder)}")
+    return old
+
+
+def forget_folder(spark: SparkSession, vt: VersionedTable, run_id: str, folder: str) -> bool:
+    """Delete an attempt's folder, or a part of one, that no table points to, if this process wrote it."""
+    within = lambda attempt: f"{storage.qualified(spark, folder)}/".startswith(f"{storage.qualified(spark, attempt)}/")
+    attempt = next((a for a in _made.get((vt.root, run_id), []) if within(a)), None)
+    if attempt is None:
+        return False
+    storage.delete_folder(spark, folder)
+    if not storage.child_folders(spark, attempt):
+        _forget(spark, vt, run_id, [attempt])
+    return True
+
+
 def _forget(spark: SparkSession, vt: VersionedTable, run_id: str, folders: list[str]) -> None:
     """Delete attempts that this process wrote and no table points to any more.
 
@@ -299,7 +324,7 @@ def publish(df: DataFrame, name: str, root: str, *, history: str | None = None,
 
 def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[str], *,
                  run_column: str = RUN_COLUMN, history: str | None = None,
-                 partition_by: tuple[str, ...] | list[str] = (), keep: int = 7, overwrite: bool = False,
+                 partition_by: tuple[str, ...] | list[str] = (), keep: int | None = 7, overwrite: bool = False,
                  schema: T.StructType | None = None, on_extra: str = "error", on_missing: str = "error") -> list[str]:
     """Publish several runs in one job, as if each were published in ascending id order.
 
@@ -309,7 +334,7 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
     ``<root>/runs-<token>/run_id=<id>/``, so the cost is one pass over the input instead of one job per
     run, and earlier runs aren't touched. Runs that exist are published again one by one. Returns the run ids.
     """
-    if keep < 1:
+    if keep is not None and keep < 1:
         raise ValueError("keep must be at least 1")
     spark = df.sparkSession
     new_ids = sorted(set(run_ids_to_publish))
@@ -344,10 +369,11 @@ def publish_runs(df: DataFrame, name: str, root: str, run_ids_to_publish: list[s
     written = set(storage.child_folders(spark, batch))
     for run_id in fresh:
         if f"{RUN_COLUMN}={run_id}" in written:  # a run without rows leaves no folder
-            _made.setdefault((root, run_id), []).append(f"{batch}/{RUN_COLUMN}={run_id}")
+            remember(vt, run_id, f"{batch}/{RUN_COLUMN}={run_id}")
             _enter(spark, vt, run_id, f"{batch}/{RUN_COLUMN}={run_id}")
     _switch_live(spark, vt, live)
-    expire(spark, name, keep)
+    if keep is not None:
+        expire(spark, name, keep)
     return new_ids
 
 

@@ -29,6 +29,12 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def make_folder(spark: SparkSession, path: str) -> bool:
+    """Create an empty folder."""
+    fs, p = _fs(spark, path)
+    return bool(fs.mkdirs(p))
+
+
 def delete_folder(spark: SparkSession, path: str) -> bool:
     """Remove a folder and everything below it."""
     fs, p = _fs(spark, path)

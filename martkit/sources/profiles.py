@@ -84,6 +84,9 @@ PROFILE_FIELDS: list[str] = PROFILE_LAYOUT.fieldNames()
 PROFILE_TABLE: T.StructType = T.StructType(list(PROFILE_LAYOUT.fields) + [T.StructField("brand", T.StringType())])
 
 
+ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def _first_char(line: Column) -> Column:
     return F.substring(F.regexp_replace(line, r"^\s+", ""), 1, 1)
 
@@ -150,8 +153,10 @@ def json_shape(line: Column) -> Column:
 def json_objects(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("source_path",)) -> DataFrame:
     """One row per JSON object record of the lines, as a VARIANT column ``obj``.
 
-    Object lines give their object, arrays their object elements; other lines give nothing.
+    Object lines give their object, arrays their object elements; other lines give nothing. Of keys that
+    an object repeats the last counts, which Spark allows only by a session setting; it is turned on here.
     """
+    lines.sparkSession.conf.set(ALLOW_REPEATED_KEYS, "true")
     parsed = F.try_parse_json(F.col(line_col))
     first = _first_char(F.col(line_col))
     objs = (F.when(parsed.isNull(), F.array())

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
+import uuid
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -143,7 +145,7 @@ def _flexible_expected(lines):
             records.append(value)
         elif isinstance(value, list) and all(isinstance(e, dict) for e in value):
             records.extend(value)
-    known = True  # a missing date is the epoch in every batch
+    known = any("last_order_date" in r["custom_attributes"] for r in records if isinstance(r.get("custom_attributes"), dict))
     targets = ("external_id", "email", "zip_code", "last_order_date", "user_aliases", "data_json")
     out = Counter()
     for r in records:
@@ -186,6 +188,34 @@ def test_flexible_ingest_on_the_export(spark, sf001, odd):
         assert not only_got and not only_expected, (list(only_got)[:2], list(only_expected)[:2])
 
 
+def test_loading_export_days_in_any_order(spark, sf001, tmp_path):
+    from martkit.snapshots import jobs
+    from martkit.snapshots import publish as S
+    from martkit.sources.tables import SourceTables
+    lines = SourceTables(spark, sf001).profile_lines
+    # two days that know no order dates, made up for the test
+    plain = spark.createDataFrame([("/x/dt=2026-02-01/a", '{"external_id":"1"}', 1), ("/x/dt=2026-02-02/a", '{"external_id":2,"Email":[3]}', 2)],
+                                  "source_path string, line string, line_id long")
+    lines = lines.unionByName(plain)
+    expected = Counter()
+    by_day = {}
+    for path, line in lines.select("source_path", "line").collect():
+        by_day.setdefault(path.split("dt=")[1][:10], []).append(line)
+    for day, own in by_day.items():
+        expected.update({(dt.date.fromisoformat(day), *row): n for row, n in _flexible_expected(own).items()})
+    results = []
+    for parts in ([lines], [lines.where("source_path LIKE '%dt=2025-1%'"), lines.where("source_path NOT LIKE '%dt=2025-1%'")]):
+        name = f"t_{uuid.uuid4().hex[:8]}.flexible"
+        for part in parts:
+            jobs.load_export_days(part, name, str(tmp_path / name), f"{name}_history")
+        got = Counter()
+        for r in S.history(spark, name).collect():
+            aliases = None if r["user_aliases"] is None else _canonical(json.loads(r["user_aliases"]))
+            got[(r["dt"], r["external_id"], r["email"], r["zip_code"], r["last_order_date"], aliases, _canonical(json.loads(r["data_json"])))] += 1
+        results.append(got)
+    assert results[0] == expected and results[1] == expected
+
+
 def test_reshape_events_on_the_export(spark, sf001, odd):
     from martkit.sources.tables import SourceTables
 

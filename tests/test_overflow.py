@@ -63,9 +63,17 @@ def test_aliases_go_to_overflow_without_a_column(spark):
     assert "user_aliases" not in json.loads(got["2"]["data_json"])
 
 
-def test_missing_date_is_the_epoch_in_any_batch(spark):
+def test_a_missing_date_is_the_epoch_only_if_the_batch_knows_dates(spark):
     got = _fit(spark, ['{"external_id":"9","custom_attributes":{"zip_code":"1"}}'])
-    assert got["9"]["last_order_date"] == dt.datetime(1970, 1, 1)
+    assert got["9"]["last_order_date"] is None
+    got = _fit(spark, ['{"external_id":"9","custom_attributes":{"zip_code":"1"}}', '{"external_id":"8","custom_attributes":{"last_order_date":null}}'])
+    assert got["9"]["last_order_date"] == got["8"]["last_order_date"] == dt.datetime(1970, 1, 1)
+
+
+def test_a_repeated_key_keeps_its_last_value(spark):
+    got = _fit(spark, ['{"external_id":"1","email":"a","email":"b","x":1,"x":2}', '[{"external_id":"2","email":"c","email":"d"}]'])
+    assert got["1"]["email"] == "b" and json.loads(got["1"]["data_json"])["x"] == 2 and got["2"]["email"] == "d"
+
 
 
 def test_top_level_wins_even_when_null_and_structs_keep_names(spark):
