@@ -26,41 +26,58 @@ def load_ranks(folder: str | None = None) -> byte_pairs.Merges:
     return byte_pairs.read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _token_ids(pieces: pa.Array, merges: byte_pairs.Merges) -> pa.Array:
+    """The token ids of each row's pieces."""
+    text_arrays.release_memory()
+    rows, words, used = byte_pairs.distinct_pieces(pieces)
+    tokens, counts = byte_pairs.merge(words, merges)
+    starts, ends, parts, total = np.cumsum(counts) - counts, np.zeros(len(rows), np.int64), [tokens[:0]], 0
+    for at in range(0, len(used), PIECES_AT_ONCE):
+        own = used[at:at + PIECES_AT_ONCE]
+        parts.append(tokens[text_arrays.ragged(starts[own], counts[own])])
+        ended = slice(*np.searchsorted(rows, [at, at + PIECES_AT_ONCE], side="right"))
+        ends[ended] = total + np.cumsum(counts[own])[rows[ended] - at - 1]
+        total += len(parts[-1])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
+
+
+def _token_bytes(ids: pa.Array, joined: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The joined bytes of each row's tokens."""
+    texts = []
+    for row in ids:
+        own = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+        texts.append(joined[text_arrays.ragged(starts[own], sizes[own])].tobytes())
+    return pa.array(texts, pa.binary())
+
+
+def _byte_table(merges: byte_pairs.Merges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes, joined, with each token's start and size."""
+    sizes = np.array([len(x) for x in merges.tokens])
+    return np.frombuffer(b"".join(merges.tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
 def encoded(text: Column, merges: byte_pairs.Merges) -> Column:
     """The token ids of a text as array<int>; null and empty texts have none. No special tokens."""
     shared = SparkSession.active().sparkContext.broadcast(merges)  # fixed size: the vocabulary
-
-    @F.arrow_udf("array<int>")
-    def ids(values: pa.Array) -> pa.Array:
-        rows, words, used = byte_pairs.distinct_pieces(values)
-        tokens, counts = byte_pairs.merge(words, shared.value)
-        starts, ends, parts, total = np.cumsum(counts) - counts, np.zeros(len(rows), np.int64), [tokens[:0]], 0
-        for at in range(0, len(used), PIECES_AT_ONCE):
-            own = used[at:at + PIECES_AT_ONCE]
-            parts.append(tokens[text_arrays.ragged(starts[own], counts[own])])
-            ended = slice(*np.searchsorted(rows, [at, at + PIECES_AT_ONCE], side="right"))
-            ends[ended] = total + np.cumsum(counts[own])[rows[ended] - at - 1]
-            total += len(parts[-1])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(parts)))
-
-    return ids(byte_pairs.piece_column(text))
+    return F.arrow_udf("array<int>")(lambda pieces: _token_ids(pieces, shared.value))(byte_pairs.piece_column(text))
 
 
 def decoded(ids: Column, merges: byte_pairs.Merges) -> Column:
     """The joined bytes of the tokens of an array<int>; null gives no bytes."""
-    joined, sizes = np.frombuffer(b"".join(merges.tokens), np.uint8), np.array([len(x) for x in merges.tokens])
-    shared = SparkSession.active().sparkContext.broadcast((joined, np.cumsum(sizes) - sizes, sizes))  # the vocabulary
+    shared = SparkSession.active().sparkContext.broadcast(_byte_table(merges))  # the vocabulary
+    return F.arrow_udf("binary")(lambda values: _token_bytes(values, *shared.value))(ids)
+
+
+def round_trip(text: Column, merges: byte_pairs.Merges) -> Column:
+    """Struct (ids, decoded): a text's token ids and what they decode to, by one Python worker a task."""
+    shared = SparkSession.active().sparkContext.broadcast((merges, _byte_table(merges)))  # the vocabulary
 
-    @F.arrow_udf("binary")
-    def pieces(values: pa.Array) -> pa.Array:
-        joined, starts, sizes = shared.value
-        texts = []
-        for row in values:
-            own = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
-            texts.append(joined[text_arrays.ragged(starts[own], sizes[own])].tobytes())
-        return pa.array(texts, pa.binary())
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def both(pieces: pa.Array) -> pa.Array:
+        ids = _token_ids(pieces, shared.value[0])
+        return pa.StructArray.from_arrays([ids, _token_bytes(ids, *shared.value[1])], names=["ids", "decoded"])
 
-    return pieces(ids)
+    return both(byte_pairs.piece_column(text))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,8 +87,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """
     merges = load_ranks()
     documents = read_table(spark, folder, "documents")
-    tokens = documents.select("doc_id", encoded(F.col("text"), merges).alias("ids"))
-    return (tokens.withColumn("decoded", decoded(F.col("ids"), merges))
+    tokens = documents.select("doc_id", round_trip(F.col("text"), merges).alias("found"))
+    return (tokens.select("doc_id", "found.*")
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                     F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
                     F.sha2("decoded", 256).alias("decoded_sha256")))
@@ -80,6 +97,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def with_tokens(documents: DataFrame, text: str = "text") -> DataFrame:
     """The documents with token_ids, n_tokens, and whether the ids decode to exactly the text (decodes)."""
     merges = load_ranks()
-    found = documents.withColumn("token_ids", encoded(F.col(text), merges))
-    same = decoded(F.col("token_ids"), merges) == F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return found.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "decodes": same})
+    found = documents.select(F.struct("*").alias("document"), round_trip(F.col(text), merges).alias("found"))
+    added = {"token_ids": F.col("found.ids"), "n_tokens": F.size("found.ids").cast("bigint"),
+             "decodes": F.col("found.decoded") == F.coalesce(F.col("document")[text], F.lit("")).cast("binary")}
+    return found.select(*[F.col("document")[c].alias(c) for c in documents.columns if c not in added], *[x.alias(c) for c, x in added.items()])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm.components import connected_components, lowest_reached, saved
+from martkit.operators.components import connected_components, lowest_reached, saved
 from martkit.sources.tables import read_table
 
 BLOCK = 1500

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import text_arrays
-from martkit.llm.components import connected_components, lowest_reached, saved
+from martkit.operators.components import connected_components, lowest_reached, saved
 from martkit.llm.joins import small
 from martkit.sources.tables import read_table
 
@@ -258,6 +258,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Columns: the key, class_id (smallest key of the equal texts), group_id (smallest key of the
     group), kept (key = group_id).
     """
+    return _grouped(documents, key, text, least).drop("node")
+
+
+def _grouped(documents: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """The near-duplicates with ``node``, the digest of each row's text."""
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("node", F.unhex(F.md5(F.col("text").cast("binary"))))
     marked = saved(texts.select("key", "node", bands(F.col("text")).alias("bands")))
     worded = marked.where("bands IS NOT NULL")
@@ -272,7 +277,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     known = saved(classes.join(groups, "node", "left").select("node", "class_id", F.coalesce("component", "node").alias("component")))
     known = known.join(known.groupBy("component").agg(F.min("class_id").alias("group_id")), "component").drop("component")
     return (marked.select("key", "node", F.col("bands").isNotNull().alias("worded")).join(known, "node", "left")
-            .select(F.col("key").alias(key), F.when(F.col("worded"), F.col("class_id")).otherwise(F.col("key")).alias("class_id"),
+            .select("node", F.col("key").alias(key), F.when(F.col("worded"), F.col("class_id")).otherwise(F.col("key")).alias("class_id"),
                     F.when(F.col("worded"), F.col("group_id")).otherwise(F.col("key")).alias("group_id"))
             .withColumn("kept", F.col(key).eqNullSafe(F.col("group_id"))))
 
@@ -282,12 +287,14 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(read_table(spark, folder, "documents"))
 
 
-def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """The documents with one of each group of near-duplicates: that with the smallest key.
 
-    Of rows that share a key and a text, one stays.
+    Of rows that share a key and a text, one stays. All columns are kept, whatever their names.
     """
-    found = saved(near_duplicates(documents, key, text).where("kept").select(F.col(key).alias("_kept_key")))
+    found = saved(_grouped(documents.select(key, text), key, text, least).where("kept").select(F.col(key).alias("_kept_key"), F.col("node").alias("_kept_node")))
     kept = found.distinct()
-    chosen = documents.join(kept, documents[key].eqNullSafe(kept["_kept_key"]), "left_semi")
+    own = documents.select(F.struct("*").alias("document"))  # so that no column's name can clash
+    same = own["document"][key].eqNullSafe(kept["_kept_key"]) & F.unhex(F.md5(own["document"][text].cast("binary"))).eqNullSafe(kept["_kept_node"])
+    chosen = own.join(kept, same, "left_semi").select(*[F.col("document")[c].alias(c) for c in documents.columns])
     return chosen.dropDuplicates([key, text]) if found.count() > kept.count() else chosen

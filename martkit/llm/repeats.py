@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.llm import text_arrays
-from martkit.llm.components import saved
+from martkit.operators.components import saved
 from martkit.llm.joins import small
 from martkit.sources.tables import read_table
 
@@ -89,6 +89,7 @@ def _surroundings(text: Column, places: Column) -> Column:
     """The bytes around each place, and how many of them lie before it."""
     @F.arrow_udf("array<struct<before: int, bytes: binary>>")
     def cut(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        text_arrays.release_memory()
         data, offsets = text_arrays.utf8(texts)
         rows = wanted.offsets.to_numpy().astype(np.int64)
         at = wanted.flatten().to_numpy()
@@ -192,6 +193,7 @@ def covered(anchor: np.ndarray, before: np.ndarray, around: list[bytes]) -> tupl
 def _from_tree(around: DataFrame, count: int) -> DataFrame:
     """Repeated spans (node, start, end) among occurrences (node, at, anchor, before, bytes)."""
     def scanned(group: pa.Table) -> pa.Table:
+        text_arrays.release_memory()
         at, before = group["at"].to_numpy(), group["before"].to_numpy().astype(np.int64)
         left, right = covered(group["anchor"].to_numpy(), before, group["bytes"].to_pylist())
         hit = np.flatnonzero(right)
@@ -259,31 +261,47 @@ def repeated_spans(texts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
 def without_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", hot_rows: int = HOT_ROWS) -> DataFrame:
     """The documents with ``kept`` (the remaining bytes, joined), ``n_removed`` and ``n_spans``.
 
-    Null and empty texts and texts under 200 bytes have no repeats. All occurrences of a repeat go,
+    These replace input columns of the same names. Null and empty texts and texts under 200 bytes have no repeats. All occurrences of a repeat go,
     the first too; strings are judged on the input. Matches never cross documents.
     """
+    whole = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    found = _with_spans(documents, text, key, hot_rows).withColumn("kept", F.coalesce(_remaining(F.col("text"), F.col("spans")), whole))
+    added = {"kept": F.col("kept"), "n_removed": (F.octet_length(whole) - F.octet_length("kept")).cast("bigint"),
+             "n_spans": F.when(F.col("spans").isNull(), 0).otherwise(F.size("spans")).cast("bigint")}
+    return found.select(*[F.col("document")[c].alias(c) for c in documents.columns if c not in added], *[x.alias(c) for c, x in added.items()])
+
+
+def _with_spans(documents: DataFrame, text: str, key: str, hot_rows: int) -> DataFrame:
+    """Each document as a struct, so that no column's name can clash, with its text and the spans to remove (null: none)."""
     node = F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
     texts = documents.select(node.alias("node"), F.xxhash64(key).alias("row"), F.col(text).alias("text"))
     spans = repeated_spans(texts, hot_rows)
+    own = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"), node.alias("node"))
+    return own.join(small(spans, spans.count(), BROADCAST_TEXTS), "node", "left").drop("node")
+
 
-    @F.arrow_udf("struct<kept: binary, n_removed: bigint, n_spans: bigint>")
-    def removed(values: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        kept, gone, number = [], [], []
+def _remaining(text: Column, spans: Column, kind: str = "binary") -> Column:
+    """The bytes outside the spans, joined; null without spans. As a string, characters that lost a byte go whole.
+
+    Only texts with spans go through Python.
+    """
+    @F.arrow_udf(kind)
+    def cut(values: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        text_arrays.release_memory()
+        kept = []
         for value, start, end in zip(values, starts, ends, strict=True):
-            whole = (value.as_py() or "").encode()
-            rest, at = [], 0
-            for a, b in zip(start.as_py() or [], end.as_py() or [], strict=True):
+            if not value.is_valid:
+                kept.append(None)
+                continue
+            whole, rest, at = value.as_py().encode(), [], 0
+            for a, b in zip(start.as_py(), end.as_py(), strict=True):
                 rest.append(whole[at:a])
                 at = b
-            kept.append(b"".join([*rest, whole[at:]]))
-            gone.append(len(whole) - len(kept[-1]))
-            number.append(len(start) if start.is_valid else 0)
-        return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(gone, pa.int64()), pa.array(number, pa.int64())],
-                                          names=["kept", "n_removed", "n_spans"])
+            left = b"".join([*rest, whole[at:]])
+            kept.append(left if kind == "binary" else left.decode(errors="ignore"))
+        return pa.array(kept, pa.binary() if kind == "binary" else pa.string())
 
-    joined = documents.join(small(spans.withColumnsRenamed({"node": "_node", "spans": "_spans"}), spans.count(), BROADCAST_TEXTS), node == F.col("_node"), "left")
-    return joined.withColumn("_found", removed(F.col(text), F.col("_spans.start"), F.col("_spans.end"))).withColumns(
-        {x: F.col(f"_found.{x}") for x in ("kept", "n_removed", "n_spans")}).drop("_found", "_node", "_spans")
+    return cut(F.when(spans.isNotNull(), text), spans["start"], spans["end"])
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,11 +319,10 @@ def drop_repeats(documents: DataFrame, text: str = "text", length: str = "n_char
 
     A character that loses a part of its bytes goes whole. ``length`` is set anew where a text was cut.
     """
-    @F.arrow_udf("string")
-    def whole_characters(values: pa.Array) -> pa.Array:
-        return pa.array([x.as_py().decode(errors="ignore") for x in values], pa.string())
-
-    found = without_repeats(documents, text)
-    rest = F.when(F.col("n_removed") > 0, whole_characters("kept")).otherwise(F.col(text))
-    cut = found.where("n_removed = 0 OR length(kept) > 0").withColumn("_rest", rest)
-    return cut.withColumns({text: F.col("_rest"), length: F.when(F.col("n_removed") > 0, F.length("_rest").cast("bigint")).otherwise(F.col(length))}).select(documents.columns)
+    found = _with_spans(documents, text, "doc_id", HOT_ROWS)
+    first = F.col("spans")[0]  # touching spans are one, so nothing is left if the first covers the text
+    found = found.where(F.col("spans").isNull() | (first["start"] > 0) | (first["end"] < F.octet_length("text")))
+    found = found.withColumn("rest", _remaining(F.col("text"), F.col("spans"), "string"))
+    own, cut = {c: F.col("document")[c] for c in documents.columns}, F.col("spans").isNotNull()
+    own |= {text: F.when(cut, F.col("rest")).otherwise(own[text]), length: F.when(cut, F.length("rest").cast("bigint")).otherwise(own[length])}
+    return found.select(*[own[c].alias(c) for c in documents.columns])

@@ -48,6 +48,18 @@ class SubwordModel:
             parts.append(softmax((total / np.maximum(count + self.blank, 1)[:, None] + self.bias) / self.temperature))
         return np.concatenate(parts)
 
+    def familiarity(self, texts: pa.Array) -> np.ndarray:
+        """The share of each text's n-grams that were common in training; 0 for texts without words."""
+        parts, seen = [np.zeros(0)], self.scores.any(axis=1)
+        for data, offsets in text_arrays.blocks(texts):
+            known, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+            for positions, buckets in ngrams(data, offsets, self.sizes):
+                bounds = np.searchsorted(positions, offsets)
+                known += text_arrays.row_sums(seen[buckets].astype(float), bounds)
+                count += np.diff(bounds)
+            parts.append(known / np.maximum(count, 1))
+        return np.concatenate(parts)
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     raised = np.exp(scores - scores.max(axis=1, keepdims=True))

@@ -6,6 +6,7 @@ longest text), never the batch or the table.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,20 @@ WORD_BYTE = np.zeros(256, dtype=bool)
 WORD_BYTE[48:58] = WORD_BYTE[65:91] = WORD_BYTE[97:123] = WORD_BYTE[128:] = True
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+
+
+def release_memory() -> None:
+    """Give the memory of earlier batches back to the system.
+
+    Python workers live on between the tasks of an executor. Without this, each would hold on to the most
+    that any of its batches needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if _trim is not None:
+        _trim(0)
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts' bytes, joined, and the offset of each text (one more than rows); null is empty."""
     if isinstance(texts, pa.ChunkedArray):
@@ -43,12 +58,14 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Consecutive rows as (bytes, offsets), each block of ``limit`` bytes at most or of one text."""
+    release_memory()
     data, offsets = utf8(texts)
     row, rows = 0, len(offsets) - 1
     while row < rows:
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
         yield data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
+    release_memory()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -68,7 +85,7 @@ def _power_table(base: int, size: int) -> np.ndarray:
         steps = np.full(max(size, BLOCK_BYTES + 1), base, dtype=np.uint64)
         steps[0] = 1
         table = np.multiply.accumulate(steps)
-        if size <= 8 * BLOCK_BYTES:
+        if size <= BLOCK_BYTES + 1:  # larger ones aren't kept between batches
             _powers[base] = table
     return table
 

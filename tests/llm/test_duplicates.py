@@ -9,7 +9,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from martkit.llm import components, decontaminate, metric_join, minhash, repeats
+from martkit.llm import decontaminate, metric_join, minhash, repeats
+from martkit.operators.components import connected_components
 
 R = random.Random(4)
 WORDS = ["".join(R.choices("abcdeéz", k=5)) for _ in range(400)]
@@ -21,7 +22,7 @@ def _words(n):
 
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, x) for x in range(101, 120)] + [(7, 7), (200, 200)]
-    found = dict(components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
+    found = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert found == {**dict.fromkeys(range(1, 41), 1), **dict.fromkeys(range(100, 120), 100), 200: 200}
 
 
@@ -135,3 +136,21 @@ def test_a_long_chain_of_vectors_is_one_component(spark, monkeypatch):
         monkeypatch.setattr(metric_join, "BLOCK", block)
         found = metric_join.linked_vectors(df).collect()
         assert {x.component_id for x in found} == {0} and sum(x.n_links for x in found) == 58, block
+
+
+def test_a_key_with_two_texts_loses_only_the_near_copy(spark):
+    copied, other = _words(60), " ".join(_words(60))
+    rows = [(2, " ".join(copied)), (5, " ".join([*copied[:59], "end"])), (5, other), (None, other), (7, None), (7, None)]
+    df = spark.createDataFrame([(*x, "clash", "clash") for x in rows], "doc_id long, text string, node string, _kept_key string")
+    left = minhash.keep_one_of_each(df)
+    assert left.columns == df.columns
+    assert Counter((x.doc_id, x.text) for x in left.collect()) == Counter([(2, rows[0][1]), (5, other), (7, None)])
+
+
+def test_clashing_columns_stay_when_repeats_are_cut(spark):
+    passage = " ".join(_words(60))
+    df = spark.createDataFrame([(i, f"{i} {passage} {i}", 9, "mine", "own", 1.5) for i in range(3)],
+                               "doc_id long, text string, n_chars long, kept string, _node string, `a.b` double")
+    left = repeats.drop_repeats(df)
+    assert left.columns == df.columns and [tuple(x)[3:] for x in left.collect()] == [("mine", "own", 1.5)] * 3
+    assert all(x.n_chars == len(x.text) < 20 for x in left.collect())

@@ -39,11 +39,23 @@ def test_a_rare_language_has_ngrams_of_its_own(spark):
     assert model.scores[found].any()
 
 
+@pytest.mark.parametrize("languages", [["xa"], ["xa", "xb"]])
+def test_few_languages_reject_unknown_text(spark, languages):
+    r = random.Random(6)
+    rows = [(_text(r, lang), lang) for lang in languages for _ in range(60)]
+    model = language_id.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    new = spark.createDataFrame([(0, _text(r, "xa")), (1, "日本語 文字 列"), (2, "777 a")], "i int, text string")
+    found = new.select("i", language_id.language_of(F.col("text"), model).alias("f")).orderBy("i").select("f.*").collect()
+    assert [x.accepted for x in found] == [True, False, False] and found[0].lang == "xa" and all(0 <= x.score <= 1 for x in found)
+
+
 def test_without_labels_every_language_is_unknown(spark):
     none = spark.createDataFrame([], "text string, lang string")
     model = language_id.train_language_model(none)
-    found = spark.createDataFrame([("some words",)], "text string").select(language_id.language_of(F.col("text"), model)["lang"]).first()
-    assert found[0] == "und"
+    found = spark.createDataFrame([("some words",)], "text string").select(language_id.language_of(F.col("text"), model).alias("f")).select("f.*").first()
+    assert tuple(found) == ("und", 0.0, False)
+    unlabelled = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
+    assert language_id.keep_identified(unlabelled).count() == 0
 
 
 def test_misspelt_insults_are_found(spark):
