@@ -147,11 +147,13 @@ def train(rows: DataFrame, text: str, label: str, sizes: tuple[int, ...], per_la
     labels = sorted(found["label"].unique().tolist())
     if not labels:
         return SubwordModel([None], np.zeros((BUCKETS, 1), np.float32), np.zeros(1), sizes)
+    sampled = found["label"].value_counts()
     model = _fit(found, labels, sizes, dimensions, epochs, rate, use_bias, decay, calibration_share, contrast)
+    del found
+    text_arrays.release_memory()  # the Spark driver goes on with other work
     model.blank = blank
     if use_bias:  # the sample is balanced, the table is not: move the log odds by the difference
-        sampled = found["label"].value_counts()
-        shift = [np.log(counts[x] / sum(counts.values()) * len(found) / sampled[x]) for x in labels]
+        shift = [np.log(counts[x] / sum(counts.values()) * sampled.sum() / sampled[x]) for x in labels]
         model.bias = model.bias + model.temperature * np.array(shift)
     return model
 
