@@ -2,15 +2,13 @@
 
 An item's windows are its runs of ten words (an item of fewer words is one window). A window can
 only occur where its rarest shingle occurs, so windows are joined to documents on that shingle
-alone; the shingle's place in the window gives the start, the document's length bounds it, and all
-shingles of the window are then required at their places, which is exact equality of the words.
+alone; the shingle's place in the window gives the start, the document's length bounds it, and the
+words there are then compared with the window's.
 Only DataFrame functions are used.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +19,10 @@ from martkit.sources.tables import read_table
 WINDOW, SHINGLE = 10, 5
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A shingle broadcast costs about 100 bytes.
-BROADCAST_SHINGLES = 500_000
+#: Windows broadcast at a time: about 300 bytes each.
+BROADCAST_WINDOWS = 200_000
+#: Digests of texts broadcast at most: about 50 bytes each.
+BROADCAST_TEXTS = 500_000
 
 
 def words(text: Column) -> Column:
@@ -45,40 +45,49 @@ def benchmark_windows(benchmark: DataFrame, key: str = "item_id", text: str = "t
             .select(F.md5(F.array_join("words", " ").cast("binary")).alias("window"), "words", F.size("words").alias("size"), "items"))
 
 
-def _occurrences(texts: DataFrame, shingles: DataFrame, size: int, count: int) -> DataFrame:
-    """Where the given shingles of ``size`` words occur in the texts (node, own)."""
-    names = [f"w{k}" for k in range(size)]
-    there = texts.select("node", F.size("own").alias("length"), F.posexplode(_shingles(F.col("own"), size)).alias("at", "run"))
-    there = there.select("node", "length", "at", *[F.col(f"run.{x}").alias(x) for x in names]).withColumn("code", F.xxhash64(*names))
-    wanted = shingles.select("shingle", *[F.col("run")[k].alias(f"v{k}") for k in range(size)]).withColumn(
-        "code", F.xxhash64(*[f"v{k}" for k in range(size)]))
-    same = reduce(lambda a, b: a & b, [F.col(f"w{k}") == F.col(f"v{k}") for k in range(size)])
-    return there.join(small(wanted, count, BROADCAST_SHINGLES), "code").where(same).select("node", "length", "at", "shingle")
+def _lookups(windows: DataFrame) -> DataFrame:
+    """Each window with the one shingle (run, run_size) that it is looked up by, and the shingle's place in it.
+
+    That is its rarest one: the one that the fewest items hold, of equals the longest. As the order is
+    the same for all windows, neighbouring ones mostly share theirs.
+    """
+    run_size = F.least("size", F.lit(SHINGLE))
+    runs = F.transform(F.sequence(F.lit(1), F.col("size") - run_size + 1), lambda i: F.slice("words", i, run_size))
+    parts = windows.select("window", "items", F.posexplode(runs).alias("place", "run"))
+    held = parts.select("run", F.explode("items").alias("item")).distinct().groupBy("run").agg(F.count("*").alias("held"))
+    order = F.struct(F.coalesce("held", F.lit(0)).alias("held"), (-F.length(F.array_join("run", ""))).alias("short"), "run", "place")
+    rarest = parts.join(held, "run", "left").groupBy("window").agg(F.min(order).alias("low"))
+    return windows.join(rarest, "window").select("window", "words", "size", run_size.alias("run_size"), "low.place", "low.run")
+
+
+def _occurrences(texts: DataFrame, lookups: DataFrame, size: int) -> DataFrame:
+    """Where windows occur in the texts (node, own), looked up by shingles of ``size`` words.
+
+    The words at the place are compared inside the join, so nothing but true occurrences leaves it.
+    """
+    there = texts.select("node", "own", F.posexplode(_shingles(F.col("own"), size)).alias("at", "found"))
+    there = there.select("node", "own", "at", F.xxhash64(*[f"found.w{k}" for k in range(size)]).alias("code"))
+    wanted = lookups.select("window", "words", "size", "place", F.xxhash64(*[F.col("run")[k] for k in range(size)]).alias("code"))
+    start = F.col("at") - F.col("place")
+    fits = (start >= 0) & (start + F.col("size") <= F.size("own"))
+    same = F.slice("own", F.greatest(start, F.lit(0)) + 1, F.col("size")) == F.col("words")
+    return there.join(F.broadcast(wanted), "code").where(fits & same).select("node", start.alias("start"), "size", "window")
 
 
 def window_matches(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Every occurrence (node, start, size, window) of a benchmark window in the texts (node, text)."""
-    parts = windows.withColumn("run_size", F.least("size", F.lit(SHINGLE)))
-    starts = F.sequence(F.lit(1), F.col("size") - F.col("run_size") + 1)
-    parts = parts.select("window", "size", "run_size", F.posexplode(F.transform(starts, lambda i: F.slice("words", i, F.col("run_size")))).alias("place", "run"))
-    parts = saved(parts.withColumn("shingle", F.md5(F.array_join("run", " ").cast("binary"))))
+    """Every occurrence (node, start, size, window) of a benchmark window in the texts (node, text).
+
+    The windows are broadcast in blocks of about ``BROADCAST_WINDOWS``; more of them take more passes over the texts.
+    """
+    lookups = saved(_lookups(windows))
     own = texts.select("node", words(F.col("text")).alias("own"))
-    distinct = parts.select("run_size", "shingle", "run").distinct()
-    found = texts.select("node", F.lit(0).alias("length"), F.lit(0).alias("at"), F.lit("").alias("shingle")).limit(0)
-    for size, count in sorted(distinct.groupBy("run_size").count().collect()):  # five sizes at most
-        found = found.union(_occurrences(own, distinct.where(F.col("run_size") == size), size, count))
-    found = saved(found.groupBy("node", "length", "at", "shingle").agg(F.count("*").alias("copies")))
-
-    rarity = found.groupBy("shingle").agg(F.sum("copies").alias("times"))
-    rated = parts.join(rarity, "shingle", "left")
-    rarest = (rated.groupBy("window", "size").agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "place", "shingle")).alias("low"))
-              .where("low.times > 0").select("window", "size", "low.place", "low.shingle"))
-    starts = (found.join(rarest, "shingle").withColumn("start", F.col("at") - F.col("place"))
-              .where("start >= 0 AND start + size <= length").select("node", "start", "size", "window"))
-    wanted = starts.join(parts.select("window", "place", "shingle", "run_size"), "window").withColumn("at", F.col("start") + F.col("place"))
-    return (wanted.join(found.select("node", "at", "shingle"), ["node", "at", "shingle"])
-            .groupBy("node", "start", "size", "window").agg(F.count("*").alias("right"), F.first("run_size").alias("run_size"))
-            .where("right = size - run_size + 1").select("node", "start", "size", "window"))
+    found = lookups.select(F.lit(b"").alias("node"), F.lit(0).alias("start"), "size", "window").limit(0)
+    for size, count in sorted(lookups.groupBy("run_size").count().collect()):  # five sizes at most
+        blocks = -(-count // BROADCAST_WINDOWS)
+        for block in range(blocks):
+            chosen = (F.col("run_size") == size) & (F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
+            found = found.union(_occurrences(own, lookups.where(chosen), size))
+    return found.distinct()
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,4 +130,4 @@ def keep_uncontaminated(documents: DataFrame, benchmark: DataFrame, text: str =
     node = F.unhex(F.md5(F.col(text).cast("binary")))
     texts = documents.select(node.alias("node"), F.col(text).alias("text"))
     hit = saved(window_matches(texts, benchmark_windows(benchmark)).select("node").distinct())
-    return documents.join(small(hit.withColumnRenamed("node", "_hit"), hit.count(), BROADCAST_SHINGLES), node == F.col("_hit"), "left_anti")
+    return documents.join(small(hit.withColumnRenamed("node", "_hit"), hit.count(), BROADCAST_TEXTS), node == F.col("_hit"), "left_anti")

@@ -109,6 +109,29 @@ def test_benchmark_passages(spark):
     assert decontaminate.keep_uncontaminated(df, bench).count() == 3
 
 
+def test_benchmark_hits_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BROADCAST_WINDOWS", 5)  # so that the texts are read several times
+    own = random.Random(8)
+    items = [own.choices("ab", k=own.choice([1, 3, 4, 5, 7, 9, 10, 11, 14])) for _ in range(12)] + [["a"] * 12, _words(30), []]
+    texts = [own.choices("abc", k=own.randrange(60)) for _ in range(60)] + [["a"] * 40, items[-2][5:17], _words(9) + items[-2] + _words(9)]
+    wanted = {}
+    for i, text in enumerate(texts):
+        hit, found = set(), set()
+        for k, item in enumerate(items):
+            for window in {tuple(item[a:a + 10]) for a in range(max(1, len(item) - 9))} - {()}:
+                for at in range(len(text) - len(window) + 1):
+                    if tuple(text[at:at + len(window)]) == window:
+                        hit |= set(range(at, at + len(window)))
+                        found.add(str(k))
+        wanted[i] = (len(text), len(hit), sorted(found))
+    df = spark.createDataFrame([(i, ", ".join(x)) for i, x in enumerate(texts)] * 2, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    rows = decontaminate.contamination(df, bench).collect()
+    assert len(rows) == 2 * len(texts)
+    assert {x.doc_id: (x.n_words, x.n_hit, x["items"]) for x in rows} == wanted
+    assert decontaminate.contamination(df, bench.limit(0)).where("n_hit > 0").count() == 0
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(metric_join, "BLOCK", 9)  # so that cells span blocks
     random_ = np.random.default_rng(5)
