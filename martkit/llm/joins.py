@@ -6,6 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def small(frame: DataFrame, rows: int, most: int) -> DataFrame:
-    """The frame marked for broadcast if it has ``most`` rows or fewer; otherwise as it is, to be shuffled."""
-    return F.broadcast(frame) if rows <= most else frame
+def small(frame: DataFrame, size: int, most: int) -> DataFrame:
+    """The frame marked for broadcast if its size, in rows or bytes, is ``most`` or less; otherwise as it is, to be shuffled."""
+    return F.broadcast(frame) if size <= most else frame

@@ -5,7 +5,8 @@ holds an anchor: its run of ``GRAM`` bytes with the lowest hash. Equal strings h
 at equal places, so all repeats are found among the occurrences of one anchor:
 
 1. Anchors are listed with a hash of their surroundings. Occurrences whose whole surroundings recur
-   are settled by counting.
+   are settled by counting. Anchors of passages that much of the corpus shares are spread over many
+   tasks and counted in parts first.
 2. For the others, the surroundings of each anchor's occurrences are sorted into a suffix array
    with common-prefix lengths, whose intervals a stack scan lists as a tree. An interval is a group
    of occurrences that agree to the right; how far they agree to the left as well gives the repeat.
@@ -27,8 +28,10 @@ from martkit.sources.tables import read_table
 SPAN, GRAM = 200, 32
 LEFT = SPAN - GRAM
 GROUP_ROWS, HOT_ROWS = 20_000, 30_000
-#: Documents with repeats that are broadcast: some hundred bytes each.
-BROADCAST_TEXTS = 200_000
+#: An anchor is common if it makes up more than one in COMMON of all occurrences.
+COMMON = 1_000
+#: The most that lists of places or spans may take to be broadcast.
+BROADCAST_BYTES = 128 << 20
 
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -228,22 +231,51 @@ def _merged(spans: Column) -> Column:
         .otherwise(F.concat(done, F.array(x))))
 
 
+def _list_bytes(frame: DataFrame, column: str) -> int:
+    """About how many bytes the rows (node, row, a list of pairs of numbers) take."""
+    return frame.agg(F.sum(F.size(column) * 16 + 60)).first()[0] or 0
+
+
+def _common_anchors(listed: DataFrame) -> DataFrame:
+    """The anchors, fewer than COMMON, that make up more than one in COMMON of all occurrences.
+
+    They are found by a sketch in one pass. One that it misses or adds is only counted in the other way.
+    """
+    top = listed.agg(F.expr(f"approx_top_k(anchor, {COMMON}, {20 * COMMON})").alias("top"), F.count("*").alias("all"))
+    return saved(top.select("all", F.inline("top")).where(F.col("count") * COMMON > F.col("all")).select(F.col("item").alias("anchor"), F.lit(True).alias("common")))
+
+
+def _counted(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spans (node, start, end) of surroundings that recur whole, and one occurrence (node, row, at, anchor) of each of an anchor's different ones.
+
+    Anchors with one occurrence or with equal surroundings everywhere are settled and have none of the latter.
+    """
+    common = _common_anchors(listed)
+    dealt = listed.join(F.broadcast(common), "anchor", "left").withColumn("deal", F.when(F.col("common"), F.pmod(F.xxhash64("node", "at"), F.lit(COMMON))).otherwise(0))
+    dealt = dealt.selectExpr("*", "count(*) OVER (PARTITION BY anchor, deal) AS times", "min(around) OVER (PARTITION BY anchor, deal) AS low",
+                             "max(around) OVER (PARTITION BY anchor, deal) AS high").where("times > 1 OR common")
+    dealt = saved(dealt.selectExpr("node", "row", "at", "anchor", "around", "common", "low <> high AS mixed", "count(*) OVER (PARTITION BY anchor, deal, around) AS equal",
+                                   "row_number() OVER (PARTITION BY anchor, deal, around ORDER BY node, at, row) AS turn"))
+    whole, spread = dealt.where("common IS NULL"), dealt.where("common")
+
+    kinds = saved(spread.groupBy("anchor", "around").agg(F.count("*").alias("equal"), F.min(F.struct("node", "row", "at")).alias("first")))
+    recurring = kinds.where("equal > 1").select("anchor", "around")
+    recurring = spread.join(small(recurring, 50 * recurring.count(), BROADCAST_BYTES), ["anchor", "around"], "left_semi")
+    # spans of whole surroundings may pass the text's end; they are cut there when they are applied
+    settled = (whole.where("equal > 1").select("node", "at").union(recurring.select("node", "at"))
+               .selectExpr("node", f"greatest(at - {LEFT}, 0) AS start", f"at + {SPAN} AS end").distinct())
+    return settled, (whole.where("mixed AND turn = 1").select("node", "row", "at", "anchor")
+                     .union(kinds.select("first.node", "first.row", "first.at", "anchor")))
+
+
 def repeated_spans(texts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """For each distinct text (node: its digest) with repeats, the byte spans to remove, merged and in order.
 
     Takes rows (node, row, text), where ``row`` tells rows with equal texts apart.
     """
-    listed = texts.select("node", "row", F.inline(_anchor_column(F.col("text"))))
-    counted = listed.selectExpr("*", "count(*) OVER (PARTITION BY anchor) AS times", "min(around) OVER (PARTITION BY anchor) AS low",
-                                "max(around) OVER (PARTITION BY anchor) AS high").where("times > 1")
-    counted = saved(counted.selectExpr("node", "row", "at", "anchor", "around", "low <> high AS mixed", "count(*) OVER (PARTITION BY anchor, around) AS equal",
-                                       "row_number() OVER (PARTITION BY anchor, around ORDER BY node, at, row) AS turn"))
-    # spans of whole surroundings may pass the text's end; they are cut there when they are applied
-    settled = counted.where("equal > 1").selectExpr("node", f"greatest(at - {LEFT}, 0) AS start", f"at + {SPAN} AS end").distinct()
-
-    asked = counted.where("mixed AND turn = 1").groupBy("node", "row").agg(F.sort_array(F.collect_list(F.struct("at", "anchor"))).alias("asked"))
-    asked = saved(asked)
-    wanted = small(asked.select(F.col("node").alias("_node"), F.col("row").alias("_row"), "asked"), asked.count(), BROADCAST_TEXTS)
+    settled, open_ = _counted(texts.select("node", "row", F.inline(_anchor_column(F.col("text")))))
+    asked = saved(open_.groupBy("node", "row").agg(F.sort_array(F.collect_list(F.struct("at", "anchor"))).alias("asked")))
+    wanted = small(asked.select(F.col("node").alias("_node"), F.col("row").alias("_row"), "asked"), _list_bytes(asked, "asked"), BROADCAST_BYTES)
     cut = (texts.join(wanted, (F.col("node") == F.col("_node")) & F.col("row").eqNullSafe(F.col("_row")))
            .select("node", "asked", _surroundings(F.col("text"), F.col("asked.at")).alias("around"))
            .select("node", F.inline(F.arrays_zip("asked", "around"))).select("node", "asked.*", "around.*"))
@@ -277,7 +309,7 @@ def _with_spans(documents: DataFrame, text: str, key: str, hot_rows: int) -> Dat
     texts = documents.select(node.alias("node"), F.xxhash64(key).alias("row"), F.col(text).alias("text"))
     spans = repeated_spans(texts, hot_rows)
     own = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"), node.alias("node"))
-    return own.join(small(spans, spans.count(), BROADCAST_TEXTS), "node", "left").drop("node")
+    return own.join(small(spans, _list_bytes(spans, "spans"), BROADCAST_BYTES), "node", "left").drop("node")
 
 
 def _remaining(text: Column, spans: Column, kind: str = "binary") -> Column:

@@ -79,7 +79,7 @@ def test_small_groups_are_compared_in_more_parts_as_shingles_grow(spark):
     assert parts.agg(F.max("count")).first()[0] * 80000 < 8 * minhash.PART_BYTES
 
 
-def test_repeats_match_brute_force_by_tree_and_by_counts(spark):
+def test_repeats_match_brute_force_by_tree_and_by_counts(spark, monkeypatch):
     passage, other = (" ".join(_words(60)) for _ in range(2))
     texts = [None, "", "short", passage[:199], passage + " x", "y " + passage, passage[20:260] + other, other, other, "a" * 900,
              *(" ".join(_words(20)) + passage[i:i + 215] + " ".join(_words(20)) for i in range(12)), "é" * 150 + "q", "p" + "é" * 150]
@@ -93,9 +93,10 @@ def test_repeats_match_brute_force_by_tree_and_by_counts(spark):
                 gone[i:i + 200] = True
         wanted.append((int(gone.sum()), bytes(x for x, g in zip(b, gone) if not g)))
     df = spark.createDataFrame([(i, x, 1) for i, x in enumerate(texts)], "doc_id long, text string, kept int")
-    for hot in (repeats.HOT_ROWS, 2):
+    for hot, common in ((repeats.HOT_ROWS, 1), (2, 1), (repeats.HOT_ROWS, 30), (2, 1000)):  # no, some and all anchors are common
+        monkeypatch.setattr(repeats, "COMMON", common)
         found = {x.doc_id: (x.n_removed, bytes(x.kept)) for x in repeats.without_repeats(df, hot_rows=hot).collect()}
-        assert found == dict(enumerate(wanted)), hot
+        assert found == dict(enumerate(wanted)), (hot, common)
     assert repeats.without_repeats(df.limit(0)).count() == 0
 
 
