@@ -256,16 +256,15 @@ def _counted(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
                              "max(around) OVER (PARTITION BY anchor, deal) AS high").where("times > 1 OR common")
     dealt = saved(dealt.selectExpr("node", "row", "at", "anchor", "around", "common", "low <> high AS mixed", "count(*) OVER (PARTITION BY anchor, deal, around) AS equal",
                                    "row_number() OVER (PARTITION BY anchor, deal, around ORDER BY node, at, row) AS turn"))
-    whole, spread = dealt.where("common IS NULL"), dealt.where("common")
-
-    kinds = saved(spread.groupBy("anchor", "around").agg(F.count("*").alias("equal"), F.min(F.struct("node", "row", "at")).alias("first")))
-    recurring = kinds.where("equal > 1").select("anchor", "around")
-    recurring = spread.join(small(recurring, 50 * recurring.count(), BROADCAST_BYTES), ["anchor", "around"], "left_semi")
+    # of a common anchor's equal surroundings, each deal passes on one occurrence, so COMMON at most meet here
+    firsts = saved(dealt.where("common AND turn = 1").selectExpr(
+        "node", "row", "at", "anchor", "sum(equal) OVER (PARTITION BY anchor, around) AS equal",
+        "row_number() OVER (PARTITION BY anchor, around ORDER BY node, at, row) AS turn"))
     # spans of whole surroundings may pass the text's end; they are cut there when they are applied
-    settled = (whole.where("equal > 1").select("node", "at").union(recurring.select("node", "at"))
+    settled = (dealt.where("equal > 1").select("node", "at").union(firsts.where("equal > 1").select("node", "at"))
                .selectExpr("node", f"greatest(at - {LEFT}, 0) AS start", f"at + {SPAN} AS end").distinct())
-    return settled, (whole.where("mixed AND turn = 1").select("node", "row", "at", "anchor")
-                     .union(kinds.select("first.node", "first.row", "first.at", "anchor")))
+    places = ["node", "row", "at", "anchor"]
+    return settled, dealt.where("common IS NULL AND mixed AND turn = 1").select(places).union(firsts.where("turn = 1").select(places))
 
 
 def repeated_spans(texts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
