@@ -136,3 +136,17 @@ def test_zones_of_very_different_sizes_use_several_levels(spark):
                 expected[(pid, zid)] += 1
     assert got == expected
     assert got[(20_001, 101)] == 1 and got[(20_000, 101)] == 0 and got[(10_002, 2)] == 1
+
+
+def test_most_of_a_zone_lies_in_cells_that_need_no_test(spark):
+    from martkit.operators.spatial import grid_plan, prepare_zones, zone_cells
+    zones = prepare_zones(spark.createDataFrame([(1, _wkt([[(0, 0), (9, 1), (10, 9), (3, 10), (0, 0)]]))], "zone_id long, wkt string"), "wkt")
+    base, _ = grid_plan(zones, None, 8)
+    cells = zone_cells(zones, base, 8).collect()
+    area = {covered: sum((base * 2.0 ** c["_level"]) ** 2 for c in cells if c["_all_in"] == covered) for covered in (True, False)}
+    assert 0.6 * 59.5 < area[True] <= 59.5 <= area[True] + area[False]
+
+
+def test_a_hole_outside_the_outer_ring_contains_nothing(spark):
+    wkt = _wkt([[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(10, 10), (90, 10), (90, 90), (10, 90), (10, 10)]])
+    assert _pairs(spark, [(1, wkt)], [(1, 2.0, 2.0), (2, 50.0, 50.0), (3, 11.0, 11.0)]) == Counter({(1, 1): 1})
