@@ -150,3 +150,13 @@ def test_most_of_a_zone_lies_in_cells_that_need_no_test(spark):
 def test_a_hole_outside_the_outer_ring_contains_nothing(spark):
     wkt = _wkt([[(0, 0), (4, 0), (4, 4), (0, 4), (0, 0)], [(10, 10), (90, 10), (90, 90), (10, 90), (10, 10)]])
     assert _pairs(spark, [(1, wkt)], [(1, 2.0, 2.0), (2, 50.0, 50.0), (3, 11.0, 11.0)]) == Counter({(1, 1): 1})
+
+
+def test_only_pairs_that_can_repeat_are_compared(spark):
+    from martkit.plans import reach
+    zones = spark.createDataFrame([(1, SQUARE, "m"), (1, CONCAVE, "m"), (2, SQUARE, "m")], "restaurant_id long, wkt string, cbsa_name string")
+    diners = spark.createDataFrame([(7, 1.0, 1.0, "m"), (8, 1.0, 1.0, "m"), (8, 1.5, 1.0, "m")], "diner_id long, lat double, lon double, cbsa_name string")
+    pairs = reach.repeatable_pairs(zones, diners)
+    assert Counter(map(tuple, pairs.collect())) == Counter({(7, 1, True): 2, (7, 2, False): 1, (8, 1, True): 4, (8, 2, True): 2})
+    assert {tuple(r) for r in pairs.groupBy("restaurant_id").agg(reach.distinct_partners("diner_id")).collect()} == {(1, 2), (2, 2)}
+    assert {tuple(r) for r in pairs.groupBy("diner_id").agg(reach.distinct_partners("restaurant_id")).collect()} == {(7, 2), (8, 2)}
