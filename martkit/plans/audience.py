@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.plans import profile_reports, reach_reports
+from martkit.plans import profile_reports, reach, reach_reports
 from martkit.plans.identity import comparable_email
 from martkit.sources import profiles as P
 from martkit.sources.tables import SourceTables
@@ -24,9 +24,12 @@ def campaign_audience(spark: SparkSession, folder: str, as_of: str = reach_repor
     by_push = F.col("uninstalled_at").isNull() & F.coalesce(F.size(profile_reports.usable_push_tokens()) > 0, F.lit(False))
     contacts = current.select(comparable_email(F.col("email")).alias("email"), "external_id",
                               F.coalesce(F.col("email_subscribe").isin(*MAIL_ALLOWED), F.lit(False)).alias("by_email"), by_push.alias("by_push"))
-    logins = SourceTables(spark, folder).login_user.select(F.col("login_user_id").alias("diner_id"), comparable_email(F.col("email")).alias("email"))
-    pairs = reach_reports.delivery_reach(spark, folder, as_of).distinct()
+    tables = SourceTables(spark, folder)
+    logins = tables.login_user.select(F.col("login_user_id").alias("diner_id"), comparable_email(F.col("email")).alias("email"))
     reached = logins.join(contacts.where("email IS NOT NULL AND (by_email OR by_push)"), "email").drop("email")
+    # only diners with a profile that may be contacted go into the spatial join
+    tables.login_user = tables.login_user.join(reached, F.col("login_user_id") == F.col("diner_id"), "left_semi")
+    pairs = reach.delivery_reach(tables, as_of).distinct()
     return pairs.join(reached, "diner_id").select("restaurant_id", "diner_id", "external_id", "by_email", "by_push")
 
 
