@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from martkit.operators import spatial
 from martkit.operators.spatial import points_in_polygons
 
 SQUARE = "POLYGON((0 0,4 0,4 4,0 4,0 0))"
@@ -160,3 +163,31 @@ def test_only_pairs_that_can_repeat_are_compared(spark):
     assert Counter(map(tuple, pairs.collect())) == Counter({(7, 1, True): 2, (7, 2, False): 1, (8, 1, True): 4, (8, 2, True): 2})
     assert {tuple(r) for r in pairs.groupBy("restaurant_id").agg(reach.distinct_partners("diner_id")).collect()} == {(1, 2), (2, 2)}
     assert {tuple(r) for r in pairs.groupBy("diner_id").agg(reach.distinct_partners("restaurant_id")).collect()} == {(7, 2), (8, 2)}
+
+
+@pytest.mark.parametrize("points_per_cell", [400, 0.01])
+def test_coverage_sums_up_the_pairs_without_listing_them(spark, monkeypatch, points_per_cell):
+    monkeypatch.setattr(spatial, "POINTS_PER_CELL", points_per_cell)
+    zones = spark.createDataFrame([(i, wkt, "a") for i, wkt in enumerate([SQUARE, CONCAVE, HOLE, SQUARE, "POLYGON EMPTY"])],
+                                  "zone_id long, wkt string, metro string")
+    places = [(i * 0.37, j * 0.41) for i in range(20) for j in range(20)] + [(0.0, 0.0), (4.0, 2.0), (None, 1.0)]
+    points = spark.createDataFrame([(n // 2, x, y, "b" if n % 7 == 0 else "a") for n, (x, y) in enumerate(places)],
+                                   "point_id long, x double, y double, metro string")
+    pairs = Counter((r["point_id"], r["zone_id"]) for r in points_in_polygons(points, zones, "x", "y", "wkt", on=["metro"]).collect())
+    coverage = spatial.polygon_coverage(points, zones, "x", "y", "wkt", on=["metro"])
+    measures = {"n": (F.count(F.lit(1)), F.sum), "last": (F.max("point_id"), F.max)}
+    per_zone = {r["zone_id"]: (r["n"], r["last"]) for r in coverage.totals(["zone_id"], measures).collect()}
+    assert per_zone == {z: (sum(n for (_, other), n in pairs.items() if other == z), max(p for p, other in pairs if other == z))
+                        for z in {z for _, z in pairs}}
+    assert coverage.totals([], measures).first()["n"] == sum(pairs.values())
+    assert sorted(r["point_id"] for r in coverage.reached(["point_id"]).collect()) == sorted({p for p, _ in pairs})
+    listed = coverage.points.join(coverage.outline, coverage.keys).count()
+    assert points_per_cell == 400 or listed < sum(pairs.values()) / 2
+
+
+def test_coverage_of_nothing(spark):
+    zones = spark.createDataFrame([(1, "POLYGON EMPTY")], "zone_id long, wkt string")
+    points = spark.createDataFrame([(1, 1.0, 1.0)], "point_id long, x double, y double")
+    coverage = spatial.polygon_coverage(points, zones, "x", "y", "wkt")
+    assert coverage.totals([], {"n": (F.count(F.lit(1)), F.sum)}).first()["n"] == 0
+    assert coverage.reached(["point_id"]).count() == 0
