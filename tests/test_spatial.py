@@ -3,6 +3,7 @@ brute-force even-odd test whatever the ring direction, start vertex or grid cell
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 
 import pytest
@@ -155,6 +156,28 @@ def test_a_hole_outside_the_outer_ring_contains_nothing(spark):
     assert _pairs(spark, [(1, wkt)], [(1, 2.0, 2.0), (2, 50.0, 50.0), (3, 11.0, 11.0)]) == Counter({(1, 1): 1})
 
 
+def test_the_join_matches_lists_of_points(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "LIST_BITS", 2)
+    points = spark.createDataFrame([(n, 1.0, 1.0) for n in range(50)], "point_id long, x double, y double")
+    zones = spark.createDataFrame([(1, SQUARE), (2, SQUARE)], "zone_id long, wkt string")
+    for contains in (None, lambda wkt, x, y: (F.length(wkt) > 5) & (x < 2) & (y < 2)):
+        pairs = points_in_polygons(points, zones, "x", "y", "wkt", contains=contains, keep=["point_id", "zone_id"])
+        assert Counter(map(tuple, pairs.collect())) == Counter((n, z) for n in range(50) for z in (1, 2))
+        plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 <= plan.index("Generate explode") < plan.index("Join Inner")
+    lists = spatial._point_lists(spatial._located(points, "x", "y", 1.0, [0]), ["_level", "_cx", "_cy"], 2).collect()
+    assert max(len(r["_points"]) for r in lists) == 4 and sum(len(r["_points"]) for r in lists) == 50
+
+
+def test_outlines_of_many_edges(spark):
+    ring = [(round(50 + (40 + 7 * (i % 2)) * math.cos(i * math.pi / 400), 3), round(50 + (40 + 7 * (i % 2)) * math.sin(i * math.pi / 400), 3))
+            for i in range(800)]
+    rings = [ring + ring[:1]]
+    places = [(j, x / 2, y / 2) for j, (x, y) in enumerate((a, b) for a in range(0, 202, 3) for b in range(0, 202, 3))]
+    places += [(10_000 + i, x, y) for i, (x, y) in enumerate(ring)]
+    assert _pairs(spark, [(1, _wkt(rings))], places) == Counter((p, 1) for p, x, y in places if _even_odd(rings, x, y))
+
+
 def test_only_pairs_that_can_repeat_are_compared(spark):
     from martkit.plans import reach
     zones = spark.createDataFrame([(1, SQUARE, "m"), (1, CONCAVE, "m"), (2, SQUARE, "m")], "restaurant_id long, wkt string, cbsa_name string")
