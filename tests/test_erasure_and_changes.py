@@ -94,6 +94,22 @@ def test_changes_lead_from_one_run_to_the_other(spark, table):
     assert {r.change: r.n for r in back} == {"added": 1, "removed": 2}
 
 
+@pytest.mark.parametrize("most_sent", [0, 100])
+def test_changes_by_key_are_the_changes_of_all_rows(spark, tmp_path, monkeypatch, most_sent):
+    monkeypatch.setattr(changes, "MOST_SENT", most_sent)
+    name = f"t_{uuid.uuid4().hex[:8]}.pairs"
+    same = [(k, v, v) for k in range(50) for v in range(4)]
+    runs = {"20240101_0000": [*same, (None, 1, 2), (60, None, 1), (61, 1, 1), (62, 1, 1), (62, 1, 1), (63, 1, 2), (63, 2, 1), (64, 5, 5)],
+            "20240102_0000": [*same, (None, 1, 3), (60, 1, None), (61, 1, 1), (61, 1, 1), (62, 1, 1), (63, 1, 1), (63, 2, 2), (65, 5, 5)]}
+    for run, rows in runs.items():
+        frame = spark.createDataFrame(rows, "k long, a long, b long").repartition(3)
+        S.publish(frame, name, str(tmp_path / "root"), run_id=run, files=S.TASK_FILES)
+        assert len(glob.glob(f"{tmp_path}/root/run_id={run}/*/*.parquet")) == 3
+    found = Counter(map(tuple, changes.run_changes(spark, name, *runs, by=["k"]).collect()))
+    before, after = (Counter(rows) for rows in runs.values())
+    assert found == Counter([(*r, "added", n) for r, n in (after - before).items()] + [(*r, "removed", n) for r, n in (before - after).items()])
+
+
 def test_reach_changes_lead_from_the_earlier_pairs_to_the_later(spark, sf0001, tmp_path):
     from martkit.snapshots import jobs
     name = f"t_{uuid.uuid4().hex[:8]}.pairs"
